@@ -90,6 +90,41 @@ def hash_rank(df: DataFrame, key_cols: Sequence[str], seed: int = 33, rank_col:
     return sort_rank(drawn, ["_draw", *key_cols], rank_col).drop("_draw")
 
 
+def lexicographic_at_most(cols: Sequence[Column], bound: Sequence) -> Column:
+    """``tuple(cols) <= tuple(bound)`` in lexicographic order."""
+    result = None
+    for c, b in reversed(list(zip(cols, bound))):
+        lit = F.lit(b)
+        result = (c <= lit) if result is None else ((c < lit) | ((c == lit) & result))
+    return result
+
+
+def first_share_flag(
+    df: DataFrame,
+    key_cols: Sequence[str],
+    count: int,
+    seed: int = 33,
+    salt: str = "order",
+) -> Column:
+    """A Column that is true on exactly ``count`` rows: the first of a seeded permutation.
+
+    Only the slim (draw, key) projection is ranked; the row at position
+    ``count`` becomes a threshold of a few scalars, and the flag is a plain
+    comparison against it, so the wide table is never shuffled.
+    Keys must be unique.
+    """
+    draw = keyed_uniform(seed, salt, *key_cols)
+    if count <= 0:
+        return F.lit(False)
+    slim = df.select(draw.alias("_draw"), *key_cols)
+    n = slim.count()
+    if count >= n:
+        return F.lit(True)
+    pos = ordered_positions(slim, ["_draw", *key_cols], total_rows=n)
+    row = pos.where(F.col("_before") == count - 1).select("_draw", *key_cols).first()
+    return lexicographic_at_most([draw, *[F.col(k) for k in key_cols]], list(row))
+
+
 def first_share(
     df: DataFrame,
     key_cols: Sequence[str],
@@ -98,6 +133,11 @@ def first_share(
     salt: str = "order",
     flag_col: str = "chosen",
 ) -> DataFrame:
-    """Flag exactly ``count`` rows: those first in the seeded permutation."""
+    """Flag exactly ``count`` rows: those first in the seeded permutation.
+
+    Rows may repeat: the permutation orders rows by a draw on ``key_cols``
+    and then by the key columns, and equal rows are told apart by their
+    position, so the flag still marks exactly ``count`` rows.
+    """
     ranked = hash_rank(df, key_cols, seed, "_rank", salt)
     return ranked.withColumn(flag_col, F.col("_rank") <= F.lit(count)).drop("_rank")
