@@ -42,7 +42,7 @@ def asymmetric_gradients(df: DataFrame, label: str, pred: Column | float, penalt
     return df.select(
         "*",
         (y - p).alias("residual"),
-        (F.lit(-2.0) * w * (y - p)).alias("grad"),
+        (F.lit(2.0) * w * (p - y)).alias("grad"),
         (F.lit(2.0) * w).alias("hess"),
     )
 

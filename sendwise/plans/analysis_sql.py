@@ -271,3 +271,55 @@ SELECT client_id,
        CASE WHEN s3 = 0 THEN CASE WHEN x3 IS NOT NULL THEN 0.0 END ELSE (x3 - m3) / s3 END AS z_x3
 FROM new_clients, s
 """
+
+FEATURE_SPLITS_ROUND_TRIP_SQL = f"""
+SELECT 'train' AS split, {_FEATURES} FROM features_train
+UNION ALL
+SELECT 'test' AS split, {_FEATURES} FROM features_test
+"""
+
+ASYMMETRIC_GRADIENTS_SQL = """
+SELECT client_id, slot, open_min, CAST(open_min - 540 AS DOUBLE) AS residual,
+       -2.0 * CASE WHEN open_min - 540 < 0 THEN 100.0 ELSE 1.0 END * (open_min - 540) AS grad,
+       2.0 * CASE WHEN open_min - 540 < 0 THEN 100.0 ELSE 1.0 END AS hess
+FROM features_train
+"""
+
+CLIENT_WAIT_SQL = """
+SELECT client_id,
+       CAST(min(CASE WHEN open_min - 540 < 0 THEN open_min - 540 + 1440 ELSE open_min - 540 END) AS DOUBLE) AS wait_min
+FROM features_test GROUP BY client_id
+"""
+
+WAIT_METRICS_SQL = f"""
+WITH w AS ({CLIENT_WAIT_SQL})
+SELECT sqrt(avg(wait_min * wait_min)) AS rmse, avg(wait_min) AS mae,
+       100.0 * avg(CASE WHEN wait_min < 60 THEN 1.0 ELSE 0.0 END) AS pct_lt_60,
+       100.0 * avg(CASE WHEN wait_min < 120 THEN 1.0 ELSE 0.0 END) AS pct_lt_120,
+       100.0 * avg(CASE WHEN wait_min > 480 THEN 1.0 ELSE 0.0 END) AS pct_gt_480
+FROM w
+"""
+
+X1_AUC_SQL = """
+WITH c AS (
+  SELECT DISTINCT 'train' AS split, client_id, x1, is_fast FROM features_train
+  UNION ALL
+  SELECT DISTINCT 'test', client_id, x1, is_fast FROM features_test
+), pos AS (SELECT split, x1 FROM c WHERE is_fast = 1), neg AS (SELECT split, x1 FROM c WHERE is_fast <> 1),
+sizes AS (SELECT split, count(*) FILTER (WHERE is_fast = 1) AS p, count(*) FILTER (WHERE is_fast <> 1) AS n
+          FROM c GROUP BY split),
+wins AS (SELECT pos.split, sum(CASE WHEN pos.x1 > neg.x1 THEN 1.0 WHEN pos.x1 = neg.x1 THEN 0.5 ELSE 0.0 END) AS w
+         FROM pos JOIN neg ON pos.split = neg.split GROUP BY pos.split)
+SELECT sizes.split, CASE WHEN p > 0 AND n > 0 THEN w / (p * n) END AS auc
+FROM sizes LEFT JOIN wins USING (split)
+"""
+
+X3_FLAG_ACCURACY_SQL = """
+WITH c AS (
+  SELECT DISTINCT 'train' AS split, client_id, x3, is_fast FROM features_train
+  UNION ALL
+  SELECT DISTINCT 'test', client_id, x3, is_fast FROM features_test
+)
+SELECT split, avg(CASE WHEN (CASE WHEN x3 IN (0, 3) THEN 1 ELSE 0 END) = is_fast THEN 1.0 ELSE 0.0 END) AS accuracy
+FROM c GROUP BY split
+"""

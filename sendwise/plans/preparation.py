@@ -147,10 +147,16 @@ def quarantined_messages(spark: SparkSession, tables: str) -> DataFrame:
     return prepare.quarantine_reasons(contact_log(spark, tables))
 
 
-def write_quarantine(spark: SparkSession, tables: str, output: str, mode: str = "errorifexists") -> DataFrame:
-    """Write the quarantined slots to their own Parquet table and return it."""
-    quarantined_messages(spark, tables).write.mode(mode).parquet(output)
-    return spark.read.parquet(output)
+def quarantine_bad_messages(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Write the quarantined slots to their own Parquet table and return it.
+
+    ``output`` defaults to a fresh folder below the checkpoint root.
+    """
+    from sendwise.session import scratch_path
+
+    path = output or scratch_path(spark, "quarantine")
+    quarantined_messages(spark, tables).write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
 
 
 def preview_messages(spark: SparkSession, tables: str, n: int = 50) -> DataFrame:
@@ -160,3 +166,17 @@ def preview_messages(spark: SparkSession, tables: str, n: int = 50) -> DataFrame
     ``n`` rows per task, never a full sort.
     """
     return feature_table(spark, tables).orderBy("client_id", "slot").limit(n).select(*FEATURE_COLUMNS)
+
+
+def stream_feature_rows(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Run the incremental preparation over the stored log file(s) and return its rows.
+
+    The stream state lives next to the output, below the checkpoint root, so a
+    rerun with the same ``output`` resumes instead of starting again.
+    """
+    from sendwise.plans.tables import table_path
+    from sendwise.session import scratch_path
+    from sendwise.streaming.feature_stream import run_feature_stream
+
+    base = output or scratch_path(spark, "feature-stream")
+    return run_feature_stream(spark, table_path(tables, "contact_log"), f"{base}/table", f"{base}/state")
