@@ -72,10 +72,14 @@ def ordered_positions(
 
 
 def sort_rank(
-    df: DataFrame, order_by: Sequence[Column | str], rank_col: str = "rank", by: Sequence[str] = ()
+    df: DataFrame,
+    order_by: Sequence[Column | str],
+    rank_col: str = "rank",
+    by: Sequence[str] = (),
+    rows_per_range: int = ROWS_PER_RANGE,
 ) -> DataFrame:
     """1-based rank in ``order_by`` order (within ``by`` groups)."""
-    pos = ordered_positions(df, order_by, by=by, before_col="_before")
+    pos = ordered_positions(df, order_by, by=by, before_col="_before", rows_per_range=rows_per_range)
     return pos.withColumn(rank_col, F.col("_before") + 1).drop("_before")
 
 
