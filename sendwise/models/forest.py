@@ -28,6 +28,9 @@ TREES = 100
 BAG_FRACTION = 0.1
 MIN_CHILD_ROWS = 50
 MAX_DEPTH = 12
+# Memory for node statistics per pass over the data: more nodes grow per pass,
+# so deep forests need fewer passes.
+MEMORY_MB = 1024
 
 
 def block_send_minutes(edges: Sequence[int] = BLOCK_EDGES, slack: int = SLACK) -> tuple[int, int]:
@@ -58,6 +61,8 @@ def forest_send_time(
         minInstancesPerNode=MIN_CHILD_ROWS,
         maxDepth=max_depth,
         maxBins=64,
+        maxMemoryInMB=MEMORY_MB,
+        cacheNodeIds=True,
         seed=seed,
     )
     model = rf.fit(_assemble(train, features).withColumn("open_min", F.col("open_min").cast("double")))
@@ -85,6 +90,8 @@ def forest_block_send_time(
         minInstancesPerNode=MIN_CHILD_ROWS,
         maxDepth=max_depth,
         maxBins=64,
+        maxMemoryInMB=MEMORY_MB,
+        cacheNodeIds=True,
         seed=seed,
     )
     model = rf.fit(_assemble(day, features))
@@ -130,6 +137,8 @@ def oob_accuracy(
             minInstancesPerNode=MIN_CHILD_ROWS,
             maxDepth=max_depth,
             maxBins=64,
+            maxMemoryInMB=MEMORY_MB,
+            cacheNodeIds=True,
             seed=seed + t,
         )
         weighted = bagged.withColumn(f"_w{t}", weight(t))

@@ -66,6 +66,17 @@ def parsed_slots(log: DataFrame, sent_prefix: str = "ts", opened_prefix: str = "
     )
 
 
+def unnest(array: Column | str) -> Column:
+    """Unnest an array of structs into rows.
+
+    ``inline_outer`` keeps the optimiser from adding a ``size(array) > 0``
+    filter below the projection that builds the array, which would build it
+    twice; the single all-null row of an empty array is removed by the caller
+    with ``where(slot is not null)``.
+    """
+    return F.inline_outer(array)
+
+
 def features_complete(features: Sequence[str] = FEATURE_NAMES) -> Column:
     cond = F.lit(True)
     for f in features:
@@ -139,9 +150,11 @@ def client_messages(
 
 def unnest_messages(clients: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     """Message rows in the feature-table column order, plus ``extra`` columns first."""
-    return clients.select(
-        *extra, "client_id", "x1", "x2", "x3", "n_messages", "is_fast", F.inline("messages")
-    ).select(*extra, *FEATURE_COLUMNS)
+    return (
+        clients.select(*extra, "client_id", "x1", "x2", "x3", "n_messages", "is_fast", unnest("messages"))
+        .where(F.col("slot").isNotNull())
+        .select(*extra, *FEATURE_COLUMNS)
+    )
 
 
 def feature_table(log: DataFrame, drop_negative: bool = True, **label_args) -> DataFrame:
@@ -153,8 +166,10 @@ def message_clock_fields(log: DataFrame, id_col: str = "client_id") -> DataFrame
     """Clock-derived fields of every complete, readable message, negative hours kept."""
     complete = features_complete()
     kept = F.filter(parsed_slots(log), lambda s: complete & readable(s))
-    return log.select(F.col(id_col).alias("client_id"), F.inline(kept)).select(
-        "client_id", "slot", "sent_min", "open_min", "open_hour", "delay_min", "open_block"
+    return (
+        log.select(F.col(id_col).alias("client_id"), unnest(kept))
+        .where(F.col("slot").isNotNull())
+        .select("client_id", "slot", "sent_min", "open_min", "open_hour", "delay_min", "open_block")
     )
 
 
@@ -165,8 +180,10 @@ def same_day_delays(log: DataFrame, id_col: str = "client_id") -> DataFrame:
         parsed_slots(log),
         lambda s: complete & readable(s) & (s["open_hour"] >= 0) & (s["open_min"] - s["sent_min"] >= 0),
     )
-    return log.select(F.col(id_col).alias("client_id"), F.inline(kept)).select(
-        "client_id", "slot", "open_block", (F.col("open_min") - F.col("sent_min")).alias("same_day_delay")
+    return (
+        log.select(F.col(id_col).alias("client_id"), unnest(kept))
+        .where(F.col("slot").isNotNull())
+        .select("client_id", "slot", "open_block", (F.col("open_min") - F.col("sent_min")).alias("same_day_delay"))
     )
 
 
@@ -193,7 +210,7 @@ def quarantine_reasons(log: DataFrame, id_col: str = "client_id") -> DataFrame:
         ),
     )
     bad = F.filter(tagged, lambda s: s["reason"].isNotNull())
-    return log.select(F.col(id_col).alias("client_id"), F.inline(bad))
+    return log.select(F.col(id_col).alias("client_id"), unnest(bad)).where(F.col("slot").isNotNull())
 
 
 def segment_summary(clients: DataFrame, by: Sequence[str] = ("x3", "is_fast")) -> DataFrame:

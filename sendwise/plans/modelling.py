@@ -17,7 +17,7 @@ from sendwise.models.boost import AsymmetricBoost, AsymmetricBoostModel, asymmet
 from sendwise.operators import distributions as D
 from sendwise.operators import labels as L
 from sendwise.plans.tables import features_test, features_train, new_clients, table_path
-from sendwise.session import scratch_path
+from sendwise.session import scratch_path, spread
 from sendwise.sources.features import read_features_with_row_key
 
 BOOST_FEATURES = ("x2", "p_fast")
@@ -127,7 +127,7 @@ def forest_block_send_time(spark: SparkSession, tables: str) -> DataFrame:
 
 def forest_oob_accuracy(spark: SparkSession, tables: str, trees: int = forest.TREES) -> DataFrame:
     """Out-of-bag accuracy of the block forest on daytime training rows."""
-    keyed = read_features_with_row_key(spark, table_path(tables, "features_train"))
+    keyed = spread(read_features_with_row_key(spark, table_path(tables, "features_train")))
     model = fast_model.fit_fast_model(keyed)
     day = fast_model.add_fast_scores(L.daytime(keyed), model)
     return forest.oob_accuracy(day, ["_file", "_row"], trees=trees)

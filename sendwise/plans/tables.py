@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sendwise.session import spread
 from sendwise.sources.contact_log import read_contact_log
 from sendwise.sources.features import read_features
 
@@ -13,16 +14,21 @@ def table_path(tables: str, name: str) -> str:
 
 
 def contact_log(spark: SparkSession, tables: str, with_ids: bool = True) -> DataFrame:
-    """The wide log; with ``with_ids`` each row gets its file-order client id."""
-    return read_contact_log(spark, table_path(tables, "contact_log"), with_ids=with_ids)
+    """The wide log; with ``with_ids`` each row gets its file-order client id.
+
+    Ids are taken from the file scan first, so spreading the rows over the
+    cluster afterwards does not change them.
+    """
+    log = read_contact_log(spark, table_path(tables, "contact_log"), with_ids=with_ids)
+    return spread(log) if with_ids else log
 
 
 def features_train(spark: SparkSession, tables: str) -> DataFrame:
-    return read_features(spark, table_path(tables, "features_train"))
+    return spread(read_features(spark, table_path(tables, "features_train")))
 
 
 def features_test(spark: SparkSession, tables: str) -> DataFrame:
-    return read_features(spark, table_path(tables, "features_test"))
+    return spread(read_features(spark, table_path(tables, "features_test")))
 
 
 def new_clients(spark: SparkSession, tables: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -33,3 +33,17 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh path below the checkpoint root for a job's own output."""
     return f"{checkpoint_root(spark)}/sendwise-{name}-{uuid.uuid4().hex}"
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a table over the cluster's cores when it has fewer partitions.
+
+    Small inputs stored as one file arrive as one or two partitions, which
+    would run every later stage on one or two cores. Large inputs already have
+    at least as many partitions as cores and pass through unchanged, without a
+    shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
