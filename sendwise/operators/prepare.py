@@ -218,15 +218,35 @@ def segment_summary(clients: DataFrame, by: Sequence[str] = ("x3", "is_fast")) -
 
     One client is one row here, so clients are counted without a distinct
     aggregation; the aggregate is partial on every task before its small
-    shuffle.
+    shuffle. Clients without messages are skipped inside the aggregates (a
+    row filter would be pushed below the parsing and parse every slot twice),
+    and segments holding only such clients are dropped afterwards.
     """
     total_delay = F.aggregate(F.col("messages"), F.lit(0).cast("bigint"), lambda acc, s: acc + s["delay_min"])
     return (
-        clients.where(F.col("n_rows") > 0)
-        .groupBy(*by)
+        clients.groupBy(*by)
         .agg(
-            F.count(F.lit(1)).alias("clients"),
+            F.count_if(F.col("n_rows") > 0).alias("clients"),
             F.sum("n_rows").alias("messages"),
             F.sum(total_delay).alias("total_delay"),
         )
+        .where(F.col("clients") > 0)
+    )
+
+
+def fast_clients(clients: DataFrame) -> DataFrame:
+    """Fast responders with their kept and fast message counts.
+
+    Rows are emitted by unnesting a one-element array that is empty for
+    other clients; like ``unnest`` this keeps the label test from being
+    pushed below the parsing, which would then run twice.
+    """
+    picked = F.when(
+        F.col("is_fast") == 1,
+        F.array(F.struct(F.col("client_id").alias("_id"), F.col("n_rows").alias("_rows"), F.col("n_fast").alias("_fast"))),
+    )
+    return (
+        clients.select(unnest(picked))
+        .where(F.col("_id").isNotNull())
+        .select(F.col("_id").alias("client_id"), F.col("_rows").alias("n_rows"), F.col("_fast").alias("n_fast"))
     )

@@ -25,8 +25,13 @@ MODELS = ("baseline", "forest", "forest_block", "boost")
 
 
 def _scored_splits(train: DataFrame, test: DataFrame):
+    """Fit the fast-responder model and stack ``p_fast`` onto both tables.
+
+    Model fitting passes over the training rows many times, so both tables
+    are spread over all cores first (a no-op for large, many-file tables).
+    """
     model = fast_model.fit_fast_model(train)
-    return model, fast_model.add_fast_scores(train, model), fast_model.add_fast_scores(test, model)
+    return model, fast_model.add_fast_scores(spread(train), model), fast_model.add_fast_scores(spread(test), model)
 
 
 def fit_fast_responder_model(spark: SparkSession, tables: str) -> DataFrame:

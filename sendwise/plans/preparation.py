@@ -108,8 +108,7 @@ def segment_fast_summary(spark: SparkSession, tables: str) -> DataFrame:
 
 def fast_responders(spark: SparkSession, tables: str) -> DataFrame:
     """Fast-responding clients of the log with their kept and fast message counts."""
-    clients = prepare.client_messages(contact_log(spark, tables))
-    return clients.where(F.col("is_fast") == 1).select("client_id", "n_rows", "n_fast")
+    return prepare.fast_clients(prepare.client_messages(contact_log(spark, tables)))
 
 
 def explode_messages(spark: SparkSession, tables: str) -> DataFrame:
