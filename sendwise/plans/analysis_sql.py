@@ -323,3 +323,18 @@ WITH c AS (
 SELECT split, avg(CASE WHEN (CASE WHEN x3 IN (0, 3) THEN 1 ELSE 0 END) = is_fast THEN 1.0 ELSE 0.0 END) AS accuracy
 FROM c GROUP BY split
 """
+
+WAIT_BY_SEND_HOUR_SQL = """
+WITH h AS (SELECT CAST(range AS INTEGER) AS send_hour FROM range(0, 24)),
+w AS (
+  SELECT send_hour, client_id,
+         CAST(min(CASE WHEN open_min - 60 * send_hour < 0 THEN open_min - 60 * send_hour + 1440
+                       ELSE open_min - 60 * send_hour END) AS DOUBLE) AS wait_min
+  FROM features_test CROSS JOIN h GROUP BY send_hour, client_id
+)
+SELECT send_hour, sqrt(avg(wait_min * wait_min)) AS rmse, avg(wait_min) AS mae,
+       100.0 * avg(CASE WHEN wait_min < 60 THEN 1.0 ELSE 0.0 END) AS pct_lt_60,
+       100.0 * avg(CASE WHEN wait_min < 120 THEN 1.0 ELSE 0.0 END) AS pct_lt_120,
+       100.0 * avg(CASE WHEN wait_min > 480 THEN 1.0 ELSE 0.0 END) AS pct_gt_480
+FROM w GROUP BY send_hour
+"""

@@ -230,3 +230,18 @@ def score_new_clients(spark: SparkSession, tables: str, model_path: str | None =
     boost_loaded = AsymmetricBoostModel.load(f"{path}/boost")
     scored = boost_loaded.transform(fast_model.add_fast_scores(new_clients(spark, tables), fast_loaded))
     return scored.select("client_id", F.col("pred").alias("send_min"))
+
+
+def wait_by_send_hour(spark: SparkSession, tables: str) -> DataFrame:
+    """Wait metrics of the test clients if every message were sent at one fixed hour.
+
+    One row per send hour 0-23 (send minute ``60 * hour``): the yardstick a
+    per-client send time has to beat. Every test row is expanded over the 24
+    candidate hours and scored like any other prediction; the slack is
+    already inside the send minute.
+    """
+    test = features_test(spark, tables)
+    hours = test.select("client_id", "open_min", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("send_hour"))
+    candidates = hours.withColumn("pred", (F.col("send_hour") * 60 + evaluation.SLACK).cast("double"))
+    waits = evaluation.client_wait(candidates, "pred", by=("send_hour",))
+    return evaluation.wait_metrics(waits, by=("send_hour",))

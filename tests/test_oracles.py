@@ -68,6 +68,7 @@ CASES = [
     (M.wait_metrics_at_555, AS.WAIT_METRICS_SQL),
     (M.x1_auc, AS.X1_AUC_SQL),
     (M.x3_flag_accuracy, AS.X3_FLAG_ACCURACY_SQL),
+    (M.wait_by_send_hour, AS.WAIT_BY_SEND_HOUR_SQL),
 ]
 
 
