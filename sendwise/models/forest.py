@@ -31,6 +31,8 @@ MAX_DEPTH = 12
 # Memory for node statistics per pass over the data: more nodes grow per pass,
 # so deep forests need fewer passes.
 MEMORY_MB = 1024
+# Trees scored per pass when computing out-of-bag votes.
+SCORE_GROUP = 10
 
 
 def block_send_minutes(edges: Sequence[int] = BLOCK_EDGES, slack: int = SLACK) -> tuple[int, int]:
@@ -108,7 +110,7 @@ def oob_accuracy(
     fraction: float = BAG_FRACTION,
     max_depth: int = MAX_DEPTH,
     seed: int = 33,
-    parallelism: int = 8,
+    parallelism: int = 16,
 ) -> DataFrame:
     """Out-of-bag accuracy of the block classifier on daytime rows.
 
@@ -117,10 +119,15 @@ def oob_accuracy(
     one-tree, unbagged, weighted forest on rows with positive weight, and
     scores only the rows it left out. A row's class is the block with the
     higher mean probability over those trees; rows never left out are skipped.
-    Tree fits are independent jobs and run ``parallelism`` at a time.
+    Tree fits are independent jobs and run ``parallelism`` at a time. Scoring
+    folds the trees column-wise over the same rows in groups of
+    ``SCORE_GROUP`` (a running vote sum and count per row, persisted between
+    groups so each compiled stage stays small), then one global aggregate:
+    per-tree votes are never shuffled.
     """
     base = _assemble(day.withColumn("_label", (F.col("open_block") - 1).cast("double")), features)
     bagged = base.select(*row_key, "_forest_features", "_label").persist(StorageLevel.MEMORY_AND_DISK)
+    bagged.count()
 
     def weight(t: int):
         return keyed_poisson(seed, f"bag{t}", fraction, *row_key).cast("double")
@@ -137,8 +144,6 @@ def oob_accuracy(
             minInstancesPerNode=MIN_CHILD_ROWS,
             maxDepth=max_depth,
             maxBins=64,
-            maxMemoryInMB=MEMORY_MB,
-            cacheNodeIds=True,
             seed=seed + t,
         )
         weighted = bagged.withColumn(f"_w{t}", weight(t))
@@ -146,12 +151,28 @@ def oob_accuracy(
 
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
         models = list(pool.map(fit_one, range(trees)))
-    votes = None
-    for t, model in enumerate(models):
-        left_out = bagged.where(weight(t) == 0)
-        p1 = model.transform(left_out).select(*row_key, "_label", vector_to_array("probability")[1].alias("_p1"))
-        votes = p1 if votes is None else votes.unionByName(p1)
-    per_row = votes.groupBy(*row_key).agg(F.avg("_p1").alias("_p1"), F.first("_label").alias("_label"))
+    scored = bagged.withColumn("_sum", F.lit(0.0)).withColumn("_n", F.lit(0))
+    previous = None
+    for start in range(0, trees, SCORE_GROUP):
+        for t in range(start, min(start + SCORE_GROUP, trees)):
+            tree = models[t].copy()
+            tree.setProbabilityCol("_prob").setRawPredictionCol("_raw").setPredictionCol("_cls")
+            scored = tree.transform(scored)
+            left_out = weight(t) == 0
+            p1 = vector_to_array(F.col("_prob"))[1]
+            scored = scored.select(
+                *row_key,
+                "_forest_features",
+                "_label",
+                (F.col("_sum") + F.when(left_out, p1).otherwise(0.0)).alias("_sum"),
+                (F.col("_n") + left_out.cast("int")).alias("_n"),
+            )
+        scored = scored.persist(StorageLevel.MEMORY_AND_DISK)
+        scored.count()
+        if previous is not None:
+            previous.unpersist()
+        previous = scored
+    bagged.unpersist()
+    per_row = scored.where(F.col("_n") > 0).select("_label", (F.col("_sum") / F.col("_n")).alias("_p1"))
     pred = F.when(F.col("_p1") > 0.5, F.lit(1.0)).otherwise(F.lit(0.0))
-    result = per_row.agg(F.avg((pred == F.col("_label")).cast("double")).alias("oob_accuracy"))
-    return result
+    return per_row.agg(F.avg((pred == F.col("_label")).cast("double")).alias("oob_accuracy"))

@@ -131,8 +131,12 @@ def forest_block_send_time(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def forest_oob_accuracy(spark: SparkSession, tables: str, trees: int = forest.TREES) -> DataFrame:
-    """Out-of-bag accuracy of the block forest on daytime training rows."""
-    keyed = spread(read_features_with_row_key(spark, table_path(tables, "features_train")))
+    """Out-of-bag accuracy of the block forest on daytime training rows.
+
+    The one-tree fits run several at a time, which already keeps every core
+    busy, so the input is not spread further.
+    """
+    keyed = read_features_with_row_key(spark, table_path(tables, "features_train"))
     model = fast_model.fit_fast_model(keyed)
     day = fast_model.add_fast_scores(L.daytime(keyed), model)
     return forest.oob_accuracy(day, ["_file", "_row"], trees=trees)
