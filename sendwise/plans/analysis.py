@@ -200,8 +200,12 @@ def compare_split_histograms(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def holdout_rows(spark: SparkSession, tables: str) -> DataFrame:
-    """Test rows whose client never appears in training (an anti join)."""
-    train_ids = features_train(spark, tables).select("client_id")
+    """Test rows whose client never appears in training (an anti join).
+
+    Training ids are made distinct first (combined on each task), so a client
+    with very many rows is one row on the join's key side.
+    """
+    train_ids = features_train(spark, tables).select("client_id").distinct()
     return features_test(spark, tables).join(train_ids, "client_id", "left_anti").select(*FEATURE_COLUMNS)
 
 

@@ -79,7 +79,9 @@ def read_splits(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
 
 def assert_no_leakage(train: DataFrame, test: DataFrame) -> None:
     """Raise if any client id is in both tables."""
-    shared = train.select("client_id").join(test.select("client_id"), "client_id", "left_semi").limit(1).count()
+    train_ids = train.select("client_id").distinct()
+    test_ids = test.select("client_id").distinct()
+    shared = train_ids.join(test_ids, "client_id", "left_semi").limit(1).count()
     if shared:
         raise AssertionError("a client is in both the training and the test split")
 
