@@ -27,8 +27,9 @@ MODELS = ("baseline", "forest", "forest_block", "boost")
 def _scored_splits(train: DataFrame, test: DataFrame):
     """Fit the fast-responder model and stack ``p_fast`` onto both tables.
 
-    Model fitting passes over the training rows many times, so both tables
-    are spread over all cores first (a no-op for large, many-file tables).
+    Both tables are spread over all cores once (a no-op for large, many-file
+    tables): every model passes over the training rows and scores the test
+    rows. Estimators then find enough partitions and do not shuffle again.
     """
     model = fast_model.fit_fast_model(train)
     return model, fast_model.add_fast_scores(spread(train), model), fast_model.add_fast_scores(spread(test), model)
