@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from sendwise.llm import packing, token_lengths
+from sendwise.llm import decontamination, language_id, packing, token_lengths, toxicity
 
 
 def table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -26,3 +27,28 @@ def pack_documents(spark: SparkSession, tables: str) -> DataFrame:
 def token_length_totals(spark: SparkSession, tables: str) -> DataFrame:
     """How many documents and tokens each context limit keeps."""
     return token_lengths.context_limits(token_lengths.length_histogram(table(spark, tables, "documents"), default_tokenizer()))
+
+
+def fold(count: int) -> Column:
+    """A document's fold of ``count``, from its id alone."""
+    return F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(count))
+
+
+def document_toxicity(spark: SparkSession, tables: str) -> DataFrame:
+    """Toxicity of every document; a third of the documents takes no part in learning."""
+    docs, labels = table(spark, tables, "documents"), table(spark, tables, "labels")
+    model = toxicity.fit_toxicity(docs, labels.where(fold(3) != 1))
+    return toxicity.score_toxicity(docs, model).select("doc_id", (fold(3) == 1).alias("held_out"), "score", "predicted")
+
+
+def document_languages(spark: SparkSession, tables: str) -> DataFrame:
+    """Language of every document; a quarter of the documents takes no part in learning."""
+    docs = table(spark, tables, "documents")
+    model = language_id.fit_languages(docs.where(fold(4) != 2))
+    return language_id.identify_languages(docs, model).select("doc_id", (fold(4) == 2).alias("held_out"), "lang_pred", "score")
+
+
+def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
+    """Benchmark items that stand in training documents, with how much of question and answer does."""
+    items = decontamination.split_question_answer(table(spark, tables, "benchmark"))
+    return decontamination.find_leaks(table(spark, tables, "documents"), items)
