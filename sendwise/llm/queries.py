@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sendwise.llm import decontamination, language_id, packing, token_lengths, toxicity
+from sendwise.llm import decontamination, language_id, ngram_join, packing, token_lengths, toxicity
 
 
 def table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -52,3 +52,8 @@ def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
     """Benchmark items that stand in training documents, with how much of question and answer does."""
     items = decontamination.split_question_answer(table(spark, tables, "benchmark"))
     return decontamination.find_leaks(table(spark, tables, "documents"), items)
+
+
+def linked_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Groups of documents that share at least 85% of their 4-word shingles."""
+    return ngram_join.link_documents(table(spark, tables, "documents"), 4, (85, 100))
