@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sendwise.llm import decontamination, language_id, ngram_join, packing, token_lengths, toxicity
+from sendwise.llm import archives, decontamination, language_id, ngram_join, packing, page_text, token_lengths, top_k, toxicity
+from sendwise.session import scratch_path
 
 
 def table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -57,3 +58,19 @@ def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
 def linked_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Groups of documents that share at least 85% of their 4-word shingles."""
     return ngram_join.link_documents(table(spark, tables, "documents"), 4, (85, 100))
+
+
+def page_texts(spark: SparkSession, tables: str) -> DataFrame:
+    """Main text of every web page."""
+    return page_text.extract_text(table(spark, tables, "pages"))
+
+
+def archive_pages(spark: SparkSession, tables: str) -> DataFrame:
+    """What the archives of all web pages hold, read back after writing them to the shared folder."""
+    written = archives.write_archives(table(spark, tables, "pages"), scratch_path(spark, "archives"))
+    return archives.read_archives(written, with_html=False)
+
+
+def nearest_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """The 20 best matches of every twentieth embedding among all embeddings."""
+    return top_k.top_k(table(spark, tables, "embeddings"), F.col("vec_id") % 20 == 0)
