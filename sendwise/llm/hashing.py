@@ -85,10 +85,10 @@ def segment_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, codes
     return mix((sums[ends] - sums[starts]) * down[starts])
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words in reading order, and the number of words of each text."""
+def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of all words in reading order, and the number of words of each text."""
     if len(data) == 0:
-        return np.zeros(0, U64), np.zeros(len(offsets) - 1, np.int64)
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(len(offsets) - 1, np.int64)
     inside = ~_SPACE[data]
     first = np.zeros(len(data) + 1, bool)
     first[offsets] = True
@@ -100,7 +100,12 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     after[-1] = False
     after[:-1] = inside[1:]
     ends = np.flatnonzero(inside & (~after | first[1:])) + 1
-    counts = np.diff(np.searchsorted(starts, offsets))
+    return starts, ends, np.diff(np.searchsorted(starts, offsets))
+
+
+def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words in reading order, and the number of words of each text."""
+    starts, ends, counts = word_spans(data, offsets)
     return segment_hashes(data, starts, ends, _WORD_CODES), counts
 
 

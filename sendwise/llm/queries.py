@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sendwise.llm import archives, decontamination, language_id, ngram_join, packing, page_text, token_lengths, top_k, toxicity
+from sendwise.llm import archives, decontamination, language_id, ngram_join, packing, page_text, token_lengths, top_k, toxicity, word_model
 from sendwise.session import scratch_path
 
 
@@ -74,3 +74,9 @@ def archive_pages(spark: SparkSession, tables: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, tables: str) -> DataFrame:
     """The 20 best matches of every twentieth embedding among all embeddings."""
     return top_k.top_k(table(spark, tables, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def text_probabilities(spark: SparkSession, tables: str) -> DataFrame:
+    """Log10 probability of every document; a seventh of the documents takes no part in learning."""
+    scored = word_model.score_texts(table(spark, tables, "documents"), fold(7) != 2)
+    return scored.select("doc_id", (fold(7) == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
