@@ -66,6 +66,8 @@ class _Page(HTMLParser):
         if tag in CLOSES:
             self._leave(CLOSES[tag], SCOPE - {"div"} if tag == "a" else SCOPE)
         parent = self.open[-1]
+        if tag == "br":
+            self.texts.append((parent, self.block, " "))
         self.tags.append(tag)
         self.parents.append(parent)
         self.side.append(self.side[parent] or self._is_side(tag, dict(attrs), self.inside[parent]))
