@@ -54,7 +54,14 @@ def size_bands(similarity: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         starts.append(max(starts[-1] + 1, int(starts[-1] * 1.2)))
         largest = starts[-1] - 1
         differ = int((largest + int(largest / similarity + 1e-9)) * (1 - similarity) / (1 + similarity) + 1e-9)
-        thin.append(differ // 8 + (differ > 1))
+        few = differ > 1  # as many as sets usually have
+        while few < differ // 2:
+            count = differ + 1 + few
+            usual = count * (1 + starts[-2] / count) * np.exp(-starts[-2] / count)
+            if few >= usual + usual**0.5:
+                break
+            few += 1 + few // 16
+        thin.append(int(few))
         slices.append(differ + 1 + thin[-1])
     return np.array(starts[:-1]), np.array(slices), np.array(thin)
 
@@ -62,7 +69,8 @@ def size_bands(similarity: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def slice_keys(hashes: np.ndarray, sizes: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
     """A key for each slice of each set, in its own band and in those of smaller sets it may link to; and the set it is of.
 
-    Slices of at most one shingle say little. They count only for a set that has more of them than its band allows.
+    Slices of at most one shingle say little. They count only for a set that has more of them than its band allows,
+    and empty slices only for a set that has more than that of those alone.
     """
     starts, slices, thin = size_bands(similarity)
     own = np.searchsorted(starts, sizes, side="right") - 1
@@ -84,8 +92,8 @@ def slice_keys(hashes: np.ndarray, sizes: np.ndarray, similarity: float) -> tupl
         owner = np.repeat(np.arange(len(sets)), count)
         part = np.arange(len(owner)) - base[owner]
         key = mix(sums[ends] - sums[ends - held] + mix((band[owner] * (1 << 32) + part + 1).astype(U64)))
-        few = held <= 1
-        keep = ~few | (np.bincount(owner, few, len(sets)) > thin[band])[owner]
+        many, empty = (np.bincount(owner, held <= most, len(sets)) > thin[band] for most in (1, 0))
+        keep = (held > 1) | ((held == 1) & many[owner]) | empty[owner]
         keys.append(key[keep])
         owners.append(sets[owner[keep]])
     return (np.concatenate(keys), np.concatenate(owners)) if keys else (np.zeros(0, U64), np.zeros(0, np.int64))
