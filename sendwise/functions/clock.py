@@ -2,7 +2,7 @@
 
 A clock is text such as ``09:05``: characters 1-2 are the hour field and
 characters 4-5 the minute field, each read as a signed integer after trimming
-spaces. The minute of day is ``60 * hour + minute``; text that does not read
+white space. The minute of day is ``60 * hour + minute``; text that does not read
 gives null rather than an error, so malformed exports never stop a job.
 """
 
@@ -13,9 +13,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A field reads when, after trimming, it is an optional sign followed by digits.
-SIGNED_INT = r"^[+-]?[0-9]+$"
-
 MINUTES_PER_DAY = 1440
 
 # Day-block edges in hours: block 1 is [7, 13), block 2 is [13, 24), else 0.
@@ -27,9 +24,8 @@ def _col(c: Column | str) -> Column:
 
 
 def clock_field(clock: Column | str, start: int) -> Column:
-    """Two characters from 1-based ``start``, trimmed, as a signed int or null."""
-    text = F.trim(F.substring(_col(clock), start, 2))
-    return F.when(text.rlike(SIGNED_INT), text.cast("int"))
+    """Two characters from 1-based ``start`` as a signed int, ignoring white space around it; null if unreadable."""
+    return F.substring(_col(clock), start, 2).try_cast("int")
 
 
 def clock_hour(clock: Column | str) -> Column:

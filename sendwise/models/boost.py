@@ -10,7 +10,7 @@ current residuals (leaves equal ``sum(w r) / sum(w)``) and adds
 expectile of the open time, so predictions lean early.
 
 Rounds run as distributed tree fits driven from the driver; the working set
-(features, label, current score) is spread over all cores, persisted, and
+(features, label, current score) is persisted, and
 its lineage is cut with a reliable checkpoint every ``checkpoint_interval``
 rounds.
 """
@@ -26,7 +26,7 @@ from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegre
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sendwise.session import ensure_checkpoint_dir, spread
+from sendwise.session import ensure_checkpoint_dir
 
 PENALTY = 100.0
 
@@ -127,7 +127,7 @@ class AsymmetricBoost:
         assembled = VectorAssembler(inputCols=self.features, outputCol="_boost_features").transform(
             df.select(*self.features, F.col(self.label).cast("double").alias("_y"))
         )
-        work = spread(assembled.select("_boost_features", "_y", F.lit(float(self.init)).alias("_f")))
+        work = assembled.select("_boost_features", "_y", F.lit(float(self.init)).alias("_f"))
         work = work.persist(StorageLevel.MEMORY_AND_DISK)
         trees: list[DecisionTreeRegressionModel] = []
         for r in range(self.rounds):

@@ -2,8 +2,7 @@
 morning/afternoon block classifier, plus out-of-bag accuracy for the latter.
 
 Forests use 100 trees, one candidate feature per split and a 10% bootstrap
-sample per tree. The slim training set (feature vector and label) is spread
-over all cores before fitting, since every tree level passes over it. "No split of nodes under 100 rows" is expressed as at least
+sample per tree. "No split of nodes under 100 rows" is expressed as at least
 50 rows per child, which guarantees that every split node had 100 rows.
 """
 
@@ -23,7 +22,6 @@ from pyspark.sql import functions as F
 from sendwise.functions.clock import BLOCK_EDGES
 from sendwise.functions.keyed_random import keyed_poisson
 from sendwise.models.evaluation import SLACK
-from sendwise.session import spread
 
 FOREST_FEATURES = ("x1", "x2", "x3", "p_fast")
 TREES = 100
@@ -70,7 +68,7 @@ def forest_send_time(
         seed=seed,
     )
     fit_rows = _assemble(train, features).select("_forest_features", F.col("open_min").cast("double").alias("open_min"))
-    model = rf.fit(spread(fit_rows))
+    model = rf.fit(fit_rows)
     return model.setPredictionCol("pred").transform(_assemble(test, features)).drop("_forest_features")
 
 
@@ -99,7 +97,7 @@ def forest_block_send_time(
         cacheNodeIds=True,
         seed=seed,
     )
-    model = rf.fit(spread(_assemble(day, features).select("_forest_features", "_label")))
+    model = rf.fit(_assemble(day, features).select("_forest_features", "_label"))
     scored = model.transform(_assemble(test, features))
     pred = F.when(F.col("prediction") == 0, F.lit(float(morning))).otherwise(F.lit(float(afternoon)))
     return scored.withColumn("pred", pred).drop("_forest_features", "rawPrediction", "probability", "prediction")

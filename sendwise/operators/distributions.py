@@ -75,7 +75,7 @@ def histogram(df: DataFrame, cols: Sequence[str], bins: int | Mapping[str, int]
         lo, width = bin_frame(a, b, k)
         frames[c] = (lo, width, k)
     if not frames:
-        return df.sparkSession.createDataFrame([], BIN_SCHEMA.add("n", T.LongType()))
+        return df.sparkSession.createDataFrame([], T.StructType([*BIN_SCHEMA.fields, T.StructField("n", T.LongType())]))
     stacked = df.select(
         F.inline(
             F.array(

@@ -24,6 +24,7 @@ from sendwise.functions.keyed_random import keyed_uniform
 from sendwise.session import ensure_checkpoint_dir
 
 ROWS_PER_RANGE = 2_000_000
+COPIES_PER_STEP = 10_000
 
 
 def _cols(cols: Sequence[Column | str]) -> list[Column]:
@@ -94,6 +95,18 @@ def hash_rank(df: DataFrame, key_cols: Sequence[str], seed: int = 33, rank_col:
     return sort_rank(drawn, ["_draw", *key_cols], rank_col).drop("_draw")
 
 
+def number_copies(df: DataFrame) -> DataFrame:
+    """Add ``_content``, a hash of the row, and ``_copy``, its number among equal rows (from 0).
+
+    Together they tell all rows apart, and they stay the same when the table is moved or stored
+    in other files. Equal rows are counted on each task, never gathered.
+    """
+    counted = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    steps = counted.withColumn("_from", F.explode(F.expr(f"sequence(0L, _n - 1, {COPIES_PER_STEP}L)")))
+    copies = F.explode(F.expr(f"sequence(_from, least(_from + {COPIES_PER_STEP}L, _n) - 1)"))
+    return steps.select(*df.columns, F.xxhash64(*df.columns).alias("_content"), copies.alias("_copy"))
+
+
 def lexicographic_at_most(cols: Sequence[Column], bound: Sequence) -> Column:
     """``tuple(cols) <= tuple(bound)`` in lexicographic order."""
     result = None

@@ -21,7 +21,7 @@ from sendwise.operators.quantiles import (
     quantile_edges,
     quantile_value,
 )
-from sendwise.operators.ranking import first_share_flag, sort_rank
+from sendwise.operators.ranking import first_share_flag, number_copies, sort_rank
 from sendwise.plans.tables import contact_log, features_test, features_train, new_clients
 from sendwise.sources.features import FEATURE_COLUMNS
 
@@ -233,34 +233,28 @@ def standardize_features(spark: SparkSession, tables: str) -> DataFrame:
     return standardize(new_clients(spark, tables), ["x1", "x2", "x3"], keep=["client_id"])
 
 
-def daytime_sample(keyed: DataFrame, fraction: float = 0.05, seed: int = 33) -> DataFrame:
+def daytime_sample(train: DataFrame, fraction: float = 0.05, seed: int = 33) -> DataFrame:
     """Exactly ``round(fraction * N)`` daytime rows (halves to even), seeded.
 
-    ``keyed`` carries a unique row key (``_file``, ``_row``), so repeated rows
-    are separate population members and only the slim (draw, key) projection
-    is ranked; the sample is then a threshold filter on the table.
+    The draw depends on a row's content and its number among equal rows (``_copy``, kept in the
+    result), so a moved or re-partitioned table gives the same sample.
     """
-    day = L.daytime(keyed)
+    day = L.daytime(train)
     size = round(fraction * day.count())
-    return day.where(first_share_flag(day, ["_file", "_row"], size, seed, salt="sample"))
-
-
-def _keyed_train(spark: SparkSession, tables: str) -> DataFrame:
-    from sendwise.plans.tables import table_path
-    from sendwise.sources.features import read_features_with_row_key
-
-    return read_features_with_row_key(spark, table_path(tables, "features_train"))
+    rows = number_copies(day)
+    return rows.where(first_share_flag(rows, ["_content", "_copy"], size, seed, salt="sample")).drop("_content")
 
 
 def sample_messages(spark: SparkSession, tables: str) -> DataFrame:
-    return daytime_sample(_keyed_train(spark, tables)).select(*FEATURE_COLUMNS)
+    return daytime_sample(features_train(spark, tables)).select(*FEATURE_COLUMNS)
 
 
 def parallel_profile(spark: SparkSession, tables: str) -> DataFrame:
     """The daytime sample with x1, x2 standardised within it, ranked by open hour."""
     from sendwise.operators.transforms import standardize
 
-    sample = daytime_sample(_keyed_train(spark, tables)).select(*FEATURE_COLUMNS)
-    scaled = standardize(sample, ["x1", "x2"], keep=FEATURE_COLUMNS)
-    ranked = sort_rank(scaled, ["open_hour", "client_id", "slot"])
+    sample = daytime_sample(features_train(spark, tables))
+    scaled = standardize(sample, ["x1", "x2"], keep=sample.columns)
+    first = ["open_hour", "client_id", "slot"]
+    ranked = sort_rank(scaled, first + [c for c in sample.columns if c not in first])
     return ranked.select("rank", "client_id", "slot", "open_hour", "x1", "x2", "z_x1", "z_x2")

@@ -7,6 +7,8 @@ forest and boosting features; training scores are in-sample.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,9 +18,10 @@ from sendwise.models import baseline, evaluation, fast_model, forest
 from sendwise.models.boost import AsymmetricBoost, AsymmetricBoostModel, asymmetric_gradients
 from sendwise.operators import distributions as D
 from sendwise.operators import labels as L
-from sendwise.plans.tables import features_test, features_train, new_clients, table_path
-from sendwise.session import scratch_path, spread
-from sendwise.sources.features import read_features_with_row_key
+from sendwise.operators.ranking import number_copies
+from sendwise.plans.tables import features_test, features_train, new_clients
+from sendwise.session import deal_rows, scratch_path
+from sendwise.sources.features import write_feature_csv
 
 BOOST_FEATURES = ("x2", "p_fast")
 MODELS = ("baseline", "forest", "forest_block", "boost")
@@ -27,12 +30,11 @@ MODELS = ("baseline", "forest", "forest_block", "boost")
 def _scored_splits(train: DataFrame, test: DataFrame):
     """Fit the fast-responder model and stack ``p_fast`` onto both tables.
 
-    Both tables are spread over all cores once (a no-op for large, many-file
-    tables): every model passes over the training rows and scores the test
-    rows. Estimators then find enough partitions and do not shuffle again.
+    Both tables are dealt over the cluster once, in an order that does not depend on
+    their files; the estimators then do not shuffle them again.
     """
     model = fast_model.fit_fast_model(train)
-    return model, fast_model.add_fast_scores(spread(train), model), fast_model.add_fast_scores(spread(test), model)
+    return model, fast_model.add_fast_scores(deal_rows(train), model), fast_model.add_fast_scores(deal_rows(test), model)
 
 
 def fit_fast_responder_model(spark: SparkSession, tables: str) -> DataFrame:
@@ -135,12 +137,12 @@ def forest_oob_accuracy(spark: SparkSession, tables: str, trees: int = forest.TR
     """Out-of-bag accuracy of the block forest on daytime training rows.
 
     The one-tree fits run several at a time, which already keeps every core
-    busy, so the input is not spread further.
+    busy. Repeated rows are bagged one by one.
     """
-    keyed = read_features_with_row_key(spark, table_path(tables, "features_train"))
+    keyed = number_copies(features_train(spark, tables))
     model = fast_model.fit_fast_model(keyed)
     day = fast_model.add_fast_scores(L.daytime(keyed), model)
-    return forest.oob_accuracy(day, ["_file", "_row"], trees=trees)
+    return forest.oob_accuracy(day, ["_content", "_copy"], trees=trees)
 
 
 def mixture_baseline(spark: SparkSession, tables: str) -> DataFrame:
@@ -190,26 +192,31 @@ def train_and_compare_send_time_models(spark: SparkSession, tables: str) -> Data
     return compare_send_time_models(features_train(spark, tables), features_test(spark, tables))
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+def _complete_table(spark: SparkSession, folder: str) -> str | None:
+    """The first completely written table below ``folder``, if any."""
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/*/_SUCCESS")
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+    return min((str(f.getPath().getParent()) for f in found or []), default=None)
 
 
 def send_time_end_to_end(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Prepare and split the log, write both feature tables, read them back, compare models.
 
-    When ``output`` already holds both written tables (a previous run stopped
-    after preparation), preparation is skipped and modelling restarts from
-    them.
+    A run that was stopped can be started again with the same ``output``: a table that it
+    wrote completely is used as it is, and only a missing one is prepared. Each attempt
+    writes to a folder of its own, so what an interrupted one left behind does no harm.
     """
-    from sendwise.plans.splits import feature_splits, read_splits, write_splits, assert_no_leakage
+    from sendwise.plans.splits import assert_no_leakage, feature_splits, read_splits
     from sendwise.plans.tables import contact_log
 
     base = output or scratch_path(spark, "end-to-end")
-    paths = {name: f"{base}/features_{name}" for name in ("train", "test")}
-    if not all(_exists(spark, f"{p}/_SUCCESS") for p in paths.values()):
-        write_splits(feature_splits(contact_log(spark, tables)), base)
+    paths = {name: _complete_table(spark, f"{base}/features_{name}") for name in ("train", "test")}
+    missing = [name for name, path in paths.items() if path is None]
+    if missing:
+        tagged = feature_splits(contact_log(spark, tables))
+        for name in missing:
+            paths[name] = f"{base}/features_{name}/{uuid.uuid4().hex}"
+            write_feature_csv(tagged.where(F.col("split") == name), paths[name])
     written = read_splits(spark, paths)
     train = written.where(F.col("split") == "train").drop("split")
     test = written.where(F.col("split") == "test").drop("split")
@@ -225,7 +232,7 @@ def score_new_clients(spark: SparkSession, tables: str, model_path: str | None =
     """
     from pyspark.ml.classification import LogisticRegressionModel
 
-    train = features_train(spark, tables)
+    train = deal_rows(features_train(spark, tables))
     fast = fast_model.fit_fast_model(train)
     fitted = fit_boost(fast_model.add_fast_scores(train, fast))
     path = model_path or scratch_path(spark, "boost-model")

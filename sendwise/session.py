@@ -35,15 +35,11 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/sendwise-{name}-{uuid.uuid4().hex}"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a table over the cluster's cores when it has fewer partitions.
+def deal_rows(df: DataFrame) -> DataFrame:
+    """Deal rows by content over the session's number of shuffle partitions, each in a fixed order.
 
-    Small inputs stored as one file arrive as one or two partitions, which
-    would run every later stage on one or two cores. Large inputs already have
-    at least as many partitions as cores and pass through unchanged, without a
-    shuffle.
+    Estimators draw rows and split candidates per partition. Dealt this way, a table gives the
+    same model however it is stored and however many cores the cluster has.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(partitions, *df.columns).sortWithinPartitions(*df.columns)

@@ -31,6 +31,8 @@ CONTACT_LOG_SCHEMA = T.StructType(
 
 LOG_COLUMNS = [f.name for f in CONTACT_LOG_SCHEMA.fields]
 
+MOST_FILES_TO_BROADCAST = 500_000  # about 100 MB of file offsets
+
 
 def read_contact_log(spark: SparkSession, path: str, with_ids: bool = False, id_col: str = "client_id") -> DataFrame:
     """Read the Parquet log with the explicit schema; optionally add file-order ids."""
@@ -63,9 +65,9 @@ def with_file_positions(df: DataFrame, id_col: str = "client_id") -> DataFrame:
     available. Rows per file are counted (one row per file), turned into
     starting offsets, and joined back on the file path; the position is the
     file's offset plus the row index within the file. The result does not
-    depend on how the scan is split into tasks, and no data passes through a
-    single task: the offset table has one row per file, and the optimiser is
-    free to broadcast it when its measured size is small.
+    depend on how the scan is split into tasks. The offset table has one row per
+    file and is broadcast, so log rows are not shuffled; only a log of more than
+    ``MOST_FILES_TO_BROADCAST`` files is joined by file instead.
     """
     located = df.select(
         "*",
@@ -78,6 +80,8 @@ def with_file_positions(df: DataFrame, id_col: str = "client_id") -> DataFrame:
         "_file_path",
         F.coalesce(F.sum("_file_rows").over(before), F.lit(0)).alias("_file_offset"),
     )
+    if len(df.inputFiles()) <= MOST_FILES_TO_BROADCAST:
+        offsets = F.broadcast(offsets)
     return (
         located.join(offsets, "_file_path")
         .withColumn(id_col, (F.col("_file_offset") + F.col("_row_index") + 1).cast("bigint"))

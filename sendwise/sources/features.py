@@ -8,7 +8,6 @@ with declared types rather than inferred ones.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 FEATURE_SCHEMA = T.StructType(
@@ -47,17 +46,3 @@ def write_feature_csv(df: DataFrame, path: str, mode: str = "errorifexists") ->
 def read_feature_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a headered CSV feature table with the declared types, not inferred ones."""
     return spark.read.schema(FEATURE_SCHEMA).option("header", True).option("mode", "FAILFAST").csv(path)
-
-
-def read_features_with_row_key(spark: SparkSession, path: str) -> DataFrame:
-    """Read a Parquet feature table with a stable per-row key.
-
-    Feature tables may hold exact repeats, so a row is told apart by its file
-    and row index (``_file``, ``_row``); the key is the same on every read.
-    """
-    df = spark.read.schema(FEATURE_SCHEMA).parquet(path)
-    return df.select(
-        *FEATURE_COLUMNS,
-        F.xxhash64(F.col("_metadata.file_path")).alias("_file"),
-        F.col("_metadata.row_index").alias("_row"),
-    )

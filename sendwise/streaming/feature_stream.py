@@ -2,45 +2,32 @@
 
 Each micro-batch is a set of new files. A client's messages all sit in its
 one log row, so the per-row preparation (parsing, cleaning, labelling) needs
-no state across batches; only the client id does, since it is the row's
-position over all files in name order.
-
-Progress is kept in two places, both below the output folder and the
-stream checkpoint:
-
-* the stream checkpoint records which files make up each batch, so a
-  restarted query replays an unfinished batch with exactly the same files;
-* an offsets table records, per batch and file, the file's row count and its
-  first client id. A replayed batch reuses its recorded offsets, and a new
-  batch starts after the rows of all earlier batches.
-
-Rows are written into a ``batch_id`` partition with dynamic partition
-overwrite, so replaying a batch replaces its rows instead of adding them
-again: no row is lost or repeated however often the job stops.
-Files are expected to arrive in name order, as an exporter writing
-``part-00000``, ``part-00001``, ... does.
+no state across batches. Only the client id does, since it is the row's
+position over all files in name order. The stream therefore stores each row's
+file and position in it, and how many rows each file has; ``read_stream_output``
+turns them into ids. So files may arrive in any order.
+
+The stream checkpoint records which files make up each batch, and a batch
+writes only its own ``batch_id`` partitions. A restarted query replays an
+unfinished batch with the same files and replaces what it had written: no row
+is lost or repeated however often the job stops.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from sendwise.operators import prepare
 from sendwise.sources.contact_log import CONTACT_LOG_SCHEMA, LOG_COLUMNS
-from sendwise.sources.features import FEATURE_COLUMNS
+from sendwise.sources.features import FEATURE_COLUMNS, FEATURE_SCHEMA
 
-OFFSETS = "_offsets"
+FILES = "files"
 ROWS = "rows"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def stream_source(spark: SparkSession, path: str) -> str:
     """A path the file stream source accepts: a folder as is, a single file as a glob.
 
@@ -55,42 +42,15 @@ def stream_source(spark: SparkSession, path: str) -> str:
     return path
 
 
-def _batch_offsets(spark: SparkSession, batch: DataFrame, batch_id: int, output: str) -> DataFrame:
-    """Per file of this batch: its first client id minus one (recorded once)."""
-    offsets_path = f"{output}/{OFFSETS}"
-    recorded = spark.read.parquet(offsets_path) if _exists(spark, offsets_path) else None
-    if recorded is not None:
-        mine = recorded.where(F.col("batch_id") == batch_id)
-        if mine.limit(1).count():
-            return mine.select("file_path", "offset")
-        start = recorded.where(F.col("batch_id") < batch_id).agg(F.sum("file_rows")).first()[0] or 0
-    else:
-        start = 0
-    files = batch.groupBy(F.col("_file").alias("file_path")).agg(F.count(F.lit(1)).alias("file_rows"))
-    before = Window.orderBy("file_path").rowsBetween(Window.unboundedPreceding, -1)
-    fresh = files.select(
-        F.lit(batch_id).cast("long").alias("batch_id"),
-        "file_path",
-        "file_rows",
-        (F.lit(int(start)) + F.coalesce(F.sum("file_rows").over(before), F.lit(0))).cast("long").alias("offset"),
-    )
-    fresh.write.mode("append").parquet(offsets_path)
-    return fresh.select("file_path", "offset")
+def _process_batch(output: str):
+    def write(df: DataFrame, batch_id: int, path: str) -> None:
+        tagged = df.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        tagged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path)
 
-
-def _process_batch(spark: SparkSession, output: str):
     def process(batch: DataFrame, batch_id: int) -> None:
-        offsets = _batch_offsets(spark, batch, batch_id, output)
-        logged = batch.join(F.broadcast(offsets), batch["_file"] == offsets["file_path"]).select(
-            (F.col("offset") + F.col("_row") + 1).cast("bigint").alias("client_id"), *LOG_COLUMNS
-        )
-        rows = prepare.feature_table(logged).withColumn("batch_id", F.lit(batch_id).cast("long"))
-        (
-            rows.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(f"{output}/{ROWS}")
-        )
+        write(batch.groupBy("file_path").agg(F.count(F.lit(1)).alias("file_rows")), batch_id, f"{output}/{FILES}")
+        clients = prepare.client_messages(batch, drop_negative=True, extra=["file_path"])
+        write(prepare.unnest_messages(clients, extra=["file_path"]), batch_id, f"{output}/{ROWS}")
 
     return process
 
@@ -108,16 +68,24 @@ def start_feature_stream(
         spark.readStream.schema(CONTACT_LOG_SCHEMA)
         .option("maxFilesPerTrigger", files_per_batch)
         .parquet(stream_source(spark, source))
-        .select(*LOG_COLUMNS, F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+        .select(
+            (F.col("_metadata.row_index") + 1).alias("client_id"),
+            F.col("_metadata.file_path").alias("file_path"),
+            *LOG_COLUMNS,
+        )
     )
-    writer = stream.writeStream.foreachBatch(_process_batch(spark, output)).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.foreachBatch(_process_batch(output)).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 
 
 def read_stream_output(spark: SparkSession, output: str) -> DataFrame:
     """The feature rows written so far, in the feature-table columns."""
-    return spark.read.parquet(f"{output}/{ROWS}").select(*FEATURE_COLUMNS)
+    files = spark.read.schema("file_path string, file_rows long").parquet(f"{output}/{FILES}")
+    before = Window.orderBy("file_path").rowsBetween(Window.unboundedPreceding, -1)
+    starts = files.select("file_path", F.coalesce(F.sum("file_rows").over(before), F.lit(0)).alias("start"))
+    rows = spark.read.schema(T.StructType([T.StructField("file_path", T.StringType()), *FEATURE_SCHEMA.fields])).parquet(f"{output}/{ROWS}")
+    return rows.join(starts, "file_path").withColumn("client_id", F.col("client_id") + F.col("start")).select(*FEATURE_COLUMNS)
 
 
 def run_feature_stream(spark: SparkSession, source: str, output: str, checkpoint: str, files_per_batch: int = 1) -> DataFrame:

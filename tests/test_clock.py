@@ -6,7 +6,7 @@ from sendwise.functions.clock import clock_hour, clock_minutes, day_block, level
 
 
 def test_clock_texts(spark):
-    texts = ["00:00", "23:59", "-1:05", "9:05", " 08:15", "24:10", "09:05:41", "ab:cd", "", "+1:05"]
+    texts = ["00:00", "23:59", "-1:05", "9:05", " 08:15", "24:10", "09:05:41", "ab:cd", "", "+1:05", "\t9:05", "5.:05"]
     df = spark.createDataFrame([(t,) for t in texts], "c string")
     got = {r["c"]: (r["h"], r["m"]) for r in df.select("c", clock_hour("c").alias("h"), clock_minutes("c").alias("m")).collect()}
     assert got["00:00"] == (0, 0)
@@ -19,6 +19,8 @@ def test_clock_texts(spark):
     assert got["ab:cd"] == (None, None)
     assert got[""] == (None, None)
     assert got["+1:05"] == (1, 65)
+    assert got["\t9:05"] == (9, 545)
+    assert got["5.:05"] == (None, None)
 
 
 def test_delay_wraps_once(spark):

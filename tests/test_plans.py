@@ -16,6 +16,16 @@ def test_feature_table_shuffles_only_the_file_offsets(spark, sf001):
     assert plan.count("Exchange hashpartitioning") <= 1
 
 
+def test_log_rows_are_not_shuffled_however_large_the_log(spark, sf001):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1")
+    try:
+        plan = _plan(preparation.feature_table(spark, sf001))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
+
+
 def test_segment_summary_has_partial_aggregation(spark, sf001):
     plan = _plan(preparation.segment_fast_summary(spark, sf001))
     assert "partial_count" in plan or "partial_sum" in plan

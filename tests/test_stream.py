@@ -50,3 +50,17 @@ def test_stream_survives_restart_and_replay(spark, sf001, scratch):
     assert got.count() == expected.count()
     assert got.exceptAll(expected).count() == 0
     assert expected.exceptAll(got).count() == 0
+
+
+def test_files_may_arrive_out_of_name_order(spark, sf001, scratch):
+    staged, source = f"{scratch}/staged", f"{scratch}/source"
+    os.makedirs(staged)
+    os.makedirs(source)
+    files = _split_log(f"{sf001}/contact_log.parquet", staged, 3)
+    out, state = f"{scratch}/out", f"{scratch}/state"
+    for f in (files[2], files[0], files[1]):
+        os.link(f, f"{source}/{os.path.basename(f)}")
+        got = run_feature_stream(spark, source, out, state)
+    expected = prepare.feature_table(read_contact_log(spark, staged, with_ids=True))
+    assert got.count() == expected.count()
+    assert got.exceptAll(expected).count() == 0
