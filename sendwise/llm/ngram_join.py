@@ -211,14 +211,15 @@ def link_documents(docs: DataFrame, size: int = 5, similarity: tuple[int, int] =
     wanted = np.zeros(FILTER_BITS // 64, np.int64)
     for row in words.toLocalIterator():  # of fixed size; what it lets through too much, the join drops
         wanted[row["w"]] = row["b"]
-    bits = docs.sparkSession.sparkContext.broadcast(np.unpackbits(wanted.view(np.uint8), bitorder="little").astype(bool) if wanted.any() else np.zeros(FILTER_BITS, bool))
+    bits = docs.sparkSession.sparkContext.broadcast(wanted.view(U64))
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         met: set[int] = set()
         for batch in batches:
             for _, data, offsets in text_chunks(batch.column(0)):
                 hashes, sizes, digests = shingle_sets(data, offsets, size)
-                keep = bits.value[(digests & U64(FILTER_BITS - 1)).astype(np.int64)]
+                place = digests & U64(FILTER_BITS - 1)
+                keep = (bits.value[(place >> U64(6)).astype(np.int64)] >> (place & U64(63)) & U64(1)).astype(bool)
                 keep[keep] = _not_met(digests[keep], met)
                 ends = np.cumsum(sizes)
                 rows = [hashes[ends[i] - sizes[i] : ends[i]].tobytes() for i in np.flatnonzero(keep)]
