@@ -54,8 +54,8 @@ _WORD_CODES = _CODES.copy()
 _WORD_CODES[65:91] = _CODES[97:123]
 
 
-def text_chunks(column: pa.Array | pa.ChunkedArray, limit: int = CHUNK_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Yield ``(first_row, data, offsets)`` for runs of rows with about ``limit`` bytes of UTF-8; null is empty.
+def text_chunks(column: pa.Array | pa.ChunkedArray, limit: int = CHUNK_BYTES, rows: int = 1 << 20) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Yield ``(first_row, data, offsets)`` for runs of at most ``rows`` rows and about ``limit`` bytes of UTF-8; null is empty.
 
     A single longer text forms its own run, so memory follows the longest text.
     """
@@ -71,7 +71,7 @@ def text_chunks(column: pa.Array | pa.ChunkedArray, limit: int = CHUNK_BYTES) ->
         at = 0
         while at < len(array):
             end = int(np.searchsorted(offsets, offsets[at] + limit, side="right")) - 1
-            end = min(max(end, at + 1), len(array))
+            end = min(max(end, at + 1), at + rows, len(array))
             yield first + at, data[offsets[at] : offsets[end]], offsets[at : end + 1] - offsets[at]
             at = end
         first += len(array)

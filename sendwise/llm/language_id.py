@@ -91,7 +91,7 @@ def _profiles(docs: DataFrame) -> DataFrame:
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, data, offsets in text_chunks(batch.column(0)):
+            for first, data, offsets in text_chunks(batch.column(0), rows=256):  # a profile takes 8 KB, however short its text
                 rows = len(offsets) - 1
                 owner = np.repeat(np.arange(rows), np.diff(offsets))
                 counts = np.bincount(owner * BUCKETS + _trigrams(data), minlength=rows * BUCKETS).reshape(rows, BUCKETS)
