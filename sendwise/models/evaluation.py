@@ -8,7 +8,7 @@ count as on time. Metrics are shares of clients, not of messages.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sendwise.operators.ranking import ordered_positions
@@ -23,6 +23,17 @@ def client_wait(df: DataFrame, pred: str = "pred", slack: float = SLACK, by: tup
     return df.groupBy(*by, "client_id").agg(F.min(wrapped).alias("wait_min"))
 
 
+def waits_by_hour(open_min: Column, slack: int = 0) -> list[Column]:
+    """A message's wait for each send hour 0-23 taken as its predicted minute ``60 * hour``."""
+    waits = [open_min - 60 * hour + F.lit(slack) for hour in range(24)]
+    return [F.when(d < 0, d + 1440).otherwise(d) for d in waits]
+
+
+def best_hour(waits: Column) -> Column:
+    """Struct (wait, hour) of the smallest of 24 waits; ties go to the earlier hour."""
+    return F.array_min(F.transform(waits, lambda w, hour: F.struct(w.alias("wait"), hour.alias("hour"))))
+
+
 def wait_metrics(waits: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """RMSE, mean wait ("mae") and percent of clients under 60, under 120, over 480 minutes."""
     w = F.col("wait_min")

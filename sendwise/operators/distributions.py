@@ -120,6 +120,31 @@ def density_histogram(df: DataFrame, col: str, bins: int | None = None, cap: int
     )
 
 
+def empty_bars(df: DataFrame, col: str, cap: int = 50) -> DataFrame:
+    """Bars of a whole-numbered column's histogram that hold no value: bin, lo, hi and minutes.
+
+    The number of bars follows ``density_histogram``. ``minutes`` counts the whole numbers between the column's
+    smallest and largest value that belong in the bar: with 0, the gap comes from the binning and not from
+    the data. Bars are found in whole numbers, without rounding.
+    """
+    values = df.groupBy(F.col(col).cast("bigint").alias("v")).agg(F.count(F.lit(1)).alias("n")).where("v is not null")
+    spark = df.sparkSession
+    a, b, n = values.agg(F.min("v"), F.max("v"), F.sum("n")).first()
+    if not n:
+        return spark.createDataFrame([], "bin int, lo double, hi double, minutes int")
+    qs = {r["q"]: r["value"] for r in exact_quantiles(df, col, [0.25, 0.75]).collect()}
+    k = freedman_diaconis_bins(n, a, b, qs[0.75] - qs[0.25], cap)
+    if b > a:
+        held = F.least(F.expr(f"{k} * (v - {a}) div {b - a} + 1"), F.lit(k))
+        below = [-(-i * (b - a) // k) for i in range(k)] + [b - a + 1]  # whole numbers before each bar
+        grid = [(i + 1, a + i * (b - a) / k, a + (i + 1) * (b - a) / k, below[i + 1] - below[i]) for i in range(k)]
+    else:  # a single value stands in the middle of a range of 1
+        held = F.lit(k // 2 + 1)
+        grid = [(i + 1, a - 0.5 + i / k, a - 0.5 + (i + 1) / k, int(i == k // 2)) for i in range(k)]
+    bars = spark.createDataFrame(grid, "bin int, lo double, hi double, minutes int")
+    return bars.join(values.select(held.cast("int").alias("bin")).distinct(), "bin", "left_anti")
+
+
 def empty_values(df: DataFrame, col: str) -> DataFrame:
     """Integers between the column's min and max that no row holds.
 

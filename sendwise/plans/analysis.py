@@ -149,6 +149,11 @@ def delay_gaps(spark: SparkSession, tables: str) -> DataFrame:
     return D.empty_values(features_train(spark, tables), "delay_min")
 
 
+def fast_delay_bar_gaps(spark: SparkSession, tables: str) -> DataFrame:
+    """Empty bars in the histogram of the fastest fifth of delays, and whether binning alone explains them."""
+    return D.empty_bars(below_delay_quantile(spark, tables), "delay_min")
+
+
 def hour_by_messages_box(spark: SparkSession, tables: str) -> DataFrame:
     return D.box_stats(features_train(spark, tables), "open_hour", ["n_messages"])
 

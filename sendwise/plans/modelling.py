@@ -8,9 +8,11 @@ forest and boosting features; training scores are in-sample.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sendwise.functions.clock import level_flag
@@ -168,11 +170,10 @@ def wait_metrics_at_555(spark: SparkSession, tables: str) -> DataFrame:
     return evaluation.wait_metrics(client_wait_at_555(spark, tables))
 
 
-def compare_send_time_models(train: DataFrame, test: DataFrame) -> DataFrame:
-    """Fit the four predictors on ``train``; wait metrics on ``test``, one row per model."""
-    model, train_s, test_s = _scored_splits(train, test)
+def predict_send_times(train: DataFrame, test: DataFrame) -> DataFrame:
+    """Fit the four predictors on ``train``; model, client_id, x3, is_fast, open_min and pred of every ``test`` row."""
+    _, train_s, test_s = _scored_splits(train, test)
     train_s = train_s.persist(StorageLevel.MEMORY_AND_DISK)
-    test_s = test_s.persist(StorageLevel.MEMORY_AND_DISK)
     share = L.morning_share(train).first()["morning_share"]
     preds = {
         "baseline": baseline.mixture_send_time(test_s, share if share is not None else 0.5),
@@ -180,14 +181,48 @@ def compare_send_time_models(train: DataFrame, test: DataFrame) -> DataFrame:
         "forest_block": forest.forest_block_send_time(train_s, test_s),
         "boost": fit_boost(train_s).transform(test_s),
     }
-    out = None
-    for name in MODELS:
-        part = preds[name].select(F.lit(name).alias("model"), "client_id", "open_min", "pred")
-        out = part if out is None else out.unionByName(part)
-    waits = evaluation.client_wait(out, "pred", by=("model",))
+    train_s.unpersist()
+    parts = [preds[name].select(F.lit(name).alias("model"), "client_id", "x3", "is_fast", "open_min", "pred") for name in MODELS]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def compare_send_time_models(train: DataFrame, test: DataFrame) -> DataFrame:
+    """Fit the four predictors on ``train``; wait metrics on ``test``, one row per model."""
+    waits = evaluation.client_wait(predict_send_times(train, test), "pred", by=("model",))
     return evaluation.wait_metrics(waits, by=("model",))
 
 
+def segment_waits(predictions: DataFrame) -> DataFrame:
+    """Wait metrics per model, x3 level and fast-responder flag, and the gain in mean wait over the baseline.
+
+    A client whose rows disagree on its segment counts in each, with that segment's rows only.
+    """
+    segment = ("x3", "is_fast")
+    waits = evaluation.client_wait(predictions, "pred", by=("model", *segment))
+    clients = waits.groupBy("model", *segment).agg(F.count(F.lit(1)).alias("clients"))
+    metrics = evaluation.wait_metrics(waits, by=("model", *segment)).join(clients, ["model", *segment])
+    of_baseline = F.max(F.when(F.col("model") == "baseline", F.col("mae"))).over(Window.partitionBy(*segment))
+    columns = ["model", *segment, "clients", "rmse", "mae", "pct_lt_60", "pct_lt_120", "pct_gt_480"]
+    return metrics.select(*columns, (of_baseline - F.col("mae")).alias("mae_gain"))
+
+
+def model_waits_by_segment(spark: SparkSession, tables: str) -> DataFrame:
+    """Where the send-time predictors gain over the baseline: wait metrics per kind of client."""
+    return segment_waits(predict_send_times(features_train(spark, tables), features_test(spark, tables)))
+
+
+def boost_penalty_sweep(spark: SparkSession, tables: str, penalties: Sequence[int] = (1, 10, 100)) -> DataFrame:
+    """Wait metrics and share of late sends of the boosted model under several penalties for sending late."""
+    _, train, test = _scored_splits(features_train(spark, tables), features_test(spark, tables))
+    train = L.daytime(train).persist(StorageLevel.MEMORY_AND_DISK)
+    models = {p: fit_boost(train, penalty=float(p)) for p in penalties}
+    train.unpersist()
+    parts = [m.transform(test).select(F.lit(p).alias("penalty"), "client_id", "open_min", "pred") for p, m in models.items()]
+    scored = reduce(DataFrame.unionByName, parts)
+    late = scored.groupBy("penalty").agg((100.0 * F.avg((F.col("pred") > F.col("open_min")).cast("double"))).alias("pct_late"))
+    return evaluation.wait_metrics(evaluation.client_wait(scored, "pred", by=("penalty",)), by=("penalty",)).join(late, "penalty")
+
+
 def train_and_compare_send_time_models(spark: SparkSession, tables: str) -> DataFrame:
     return compare_send_time_models(features_train(spark, tables), features_test(spark, tables))
 
@@ -244,16 +279,57 @@ def score_new_clients(spark: SparkSession, tables: str, model_path: str | None =
     return scored.select("client_id", F.col("pred").alias("send_min"))
 
 
+def _hour_waits(test: DataFrame, slack: int) -> DataFrame:
+    """Each client's smallest wait for every send hour, as one array per client."""
+    smallest = [F.min(w) for w in evaluation.waits_by_hour(F.col("open_min"), slack)]
+    return test.groupBy("client_id").agg(F.array(*smallest).alias("waits"))
+
+
 def wait_by_send_hour(spark: SparkSession, tables: str) -> DataFrame:
     """Wait metrics of the test clients if every message were sent at one fixed hour.
 
-    One row per send hour 0-23 (send minute ``60 * hour``): the yardstick a
-    per-client send time has to beat. Every test row is expanded over the 24
-    candidate hours and scored like any other prediction; the slack is
-    already inside the send minute.
+    One row per send hour 0-23: the yardstick a per-client send time has to beat.
+    Messages go out on the hour, so no slack is added.
+    """
+    waits = _hour_waits(features_test(spark, tables), 0).select("client_id", F.posexplode("waits").alias("send_hour", "wait_min"))
+    return evaluation.wait_metrics(waits.withColumn("wait_min", F.col("wait_min").cast("double")), by=("send_hour",))
+
+
+def best_send_hour_per_client(spark: SparkSession, tables: str) -> DataFrame:
+    """The send hour that suits each test client's observed opens best, and the wait it leaves."""
+    best = _hour_waits(features_test(spark, tables), evaluation.SLACK).select("client_id", evaluation.best_hour(F.col("waits")).alias("best"))
+    return best.select("client_id", F.col("best.hour").alias("send_hour"), F.col("best.wait").alias("wait_min"))
+
+
+def backtest_own_history(scored: DataFrame) -> DataFrame:
+    """Mean wait of each client's latest message if sent by its own history, by one common hour or by ``pred``.
+
+    ``scored`` has client_id, slot, open_min and pred; rows that repeat a client's slot count once.
+    The highest slot of a client is predicted from its other slots, so clients with one slot are left out.
     """
-    test = features_test(spark, tables)
-    hours = test.select("client_id", "open_min", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("send_hour"))
-    candidates = hours.withColumn("pred", (F.col("send_hour") * 60 + evaluation.SLACK).cast("double"))
-    waits = evaluation.client_wait(candidates, "pred", by=("send_hour",))
-    return evaluation.wait_metrics(waits, by=("send_hour",))
+    waits = evaluation.waits_by_hour(F.col("open_min"), evaluation.SLACK)
+    messages = scored.dropDuplicates(["client_id", "slot"]).select("client_id", F.struct("slot", "open_min", "pred", F.array(*waits).alias("waits")).alias("m"))
+    sums = F.array(*(F.sum(F.col("m.waits")[h]) for h in range(24)))
+    clients = messages.groupBy("client_id").agg(F.count(F.lit(1)).alias("n"), F.max("m").alias("next"), sums.alias("sums")).where("n > 1")
+    history = F.zip_with("sums", "next.waits", lambda with_next, w: with_next - w)
+    d = F.col("next.open_min") - F.col("next.pred") + evaluation.SLACK
+    outcomes = clients.select(
+        history.alias("history"),
+        F.col("next.waits").alias("waits"),
+        F.col("next.waits")[evaluation.best_hour(history)["hour"]].alias("own"),
+        F.when(d < 0, d + 1440).otherwise(d).alias("boost"),
+    )
+    totals = outcomes.agg(
+        F.count(F.lit(1)).alias("clients"),
+        F.array(*(F.sum(F.col("history")[h]) for h in range(24))).alias("history"),
+        F.array(*(F.avg(F.col("waits")[h]) for h in range(24))).alias("by_hour"),
+        F.avg("own").alias("own_mae"),
+        F.avg("boost").alias("boost_mae"),
+    )
+    common = F.when(F.col("clients") > 0, evaluation.best_hour(F.col("history"))["hour"])
+    return totals.select("clients", common.alias("common_hour"), "own_mae", F.col("by_hour")[common].alias("common_mae"), "boost_mae")
+
+
+def own_history_backtest(spark: SparkSession, tables: str) -> DataFrame:
+    """Whether a known client's next open is better predicted by its own earlier opens than by a model."""
+    return backtest_own_history(asymmetric_boost_send_time(spark, tables))
