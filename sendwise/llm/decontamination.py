@@ -4,7 +4,8 @@ Every passage of every document is a query against a BM25 index of the items. Sc
 are shares of an item's score for its own text, so one threshold serves all items and
 the largest share any item of a block can draw from a word bounds that block: blocks
 whose bounds stay below the threshold are never scored. What passes is verified
-word for word: both the question and the answer must stand in the passage.
+word for word: both the question and the answer must stand in the passage. Letter case
+and marks around words do not count, so an item is found however the text around it touches it.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sendwise.llm.hashing import HashTable, shingle_hashes, text_chunks, word_hashes
+from sendwise.llm.hashing import HashTable, bare_word_hashes, shingle_hashes, text_chunks
 
 BLOCK = 32
 SHARD_CHARS = 16 << 20
@@ -102,6 +103,15 @@ class BenchmarkIndex:
         question, answer = (len(p) > 0 for p in self.items[item][1:])
         return (found[0] if question else 1.0), (found[-1] if answer else 1.0)
 
+    def holds_together(self, passage: np.ndarray, item: int, overlap: float) -> bool:
+        """Whether question and answer reach ``overlap`` as one text, if the answer is so short that one other word at its end fails it."""
+        shingles, _ = self.parts[item][-1]
+        if (len(shingles) - 1) / len(shingles) >= overlap:
+            return False
+        whole = np.concatenate(self.items[item][1:])
+        size = min(self.size, len(whole))
+        return float(np.isin(_shingles(whole, size), _shingles(passage, size)).mean()) >= overlap
+
 
 def split_question_answer(benchmark: DataFrame) -> DataFrame:
     """item_id, question and answer of items that come as one text: the last sentence is the answer."""
@@ -115,10 +125,10 @@ def find_leaks(docs: DataFrame, items: DataFrame, retrieve: float = 0.5, overlap
 
     ``items`` has item_id, question and answer. All passages of every whole text are searched and all
     items from ``retrieve`` on (a share of the item's own BM25 score) are verified: ``overlap`` of the
-    ``size``-word shingles of question and answer must occur in the passage. Items and documents that
-    are null or empty match nothing. Items are indexed in shards of bounded size, each broadcast in turn.
+    ``size``-word shingles of question and answer must occur in the passage, each on its own or, if the
+    answer has only a few shingles, of both as one text. Items and documents that are null or empty match nothing. Items are indexed in shards of bounded size, each broadcast in turn.
     """
-    items = items.select("item_id", F.coalesce("question", F.lit("")).alias("question"), F.coalesce("answer", F.lit("")).alias("answer"))
+    items = items.select("item_id", *(F.lower(F.coalesce(c, F.lit(""))).alias(c) for c in ("question", "answer")))
     chars = items.agg(F.sum(F.length("question") + F.length("answer"))).first()[0] or 0
     shards = -(-chars // SHARD_CHARS)
     item_kind, doc_kind = (d.schema[c].dataType.simpleString() for d, c in ((items, "item_id"), (docs, "doc_id")))
@@ -136,7 +146,7 @@ def _search_shard(docs: DataFrame, items: DataFrame, retrieve: float, overlap: f
     for name in ("question", "answer"):
         words = []
         for _, data, offsets in text_chunks(pa.array(rows[name], pa.string())):
-            hashes, counts = word_hashes(data, offsets)
+            hashes, counts = bare_word_hashes(data, offsets)
             words += np.split(hashes, np.cumsum(counts)[:-1])
         parts.append(words)
     listed = [(i, q, a) for i, q, a in zip(rows.item_id, *parts, strict=True) if len(q) + len(a)]
@@ -150,10 +160,11 @@ def _search_shard(docs: DataFrame, items: DataFrame, retrieve: float, overlap: f
         for batch in batches:
             best: dict[tuple[int, int], tuple[float, float, float]] = {}
             for first, data, offsets in text_chunks(batch.column(1)):
-                words, counts = word_hashes(data, offsets)
+                words, counts = bare_word_hashes(data, offsets)
                 for text, start, end, item, score in index.search(words, counts, retrieve):
-                    question, answer = index.overlaps(words[start:end], item)
-                    if min(question, answer) >= overlap:
+                    passage = words[start:end]
+                    question, answer = index.overlaps(passage, item)
+                    if min(question, answer) >= overlap or index.holds_together(passage, item, overlap):
                         key = (first + text, item)
                         best[key] = max(best.get(key, (0.0, 0.0, 0.0)), (score, question, answer))
             if best:
@@ -161,4 +172,4 @@ def _search_shard(docs: DataFrame, items: DataFrame, retrieve: float, overlap: f
                 named = pa.array([index.items[k[1]][0] for k in best], item_kind)
                 yield pa.RecordBatch.from_arrays([ids, named, *(pa.array([v[j] for v in best.values()]) for j in range(3))], ["doc_id", "item_id", "score", "question_overlap", "answer_overlap"])
 
-    return docs.select("doc_id", F.col("text").cast("string")).mapInArrow(search, schema)
+    return docs.select("doc_id", F.lower(F.col("text").cast("string"))).mapInArrow(search, schema)

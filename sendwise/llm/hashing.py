@@ -7,6 +7,7 @@ hash. No Python object is made per word.
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterator
 
 import numpy as np
@@ -52,6 +53,8 @@ _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
 _WORD_CODES = _CODES.copy()
 _WORD_CODES[65:91] = _CODES[97:123]
+# Punctuation, symbols, separators and control characters; code points from 0x20000 on are letters.
+_MARKS = np.array([c[0] in "PSZ" or c in ("Cc", "Cf") for c in map(unicodedata.category, map(chr, range(0x20000)))])
 
 
 def text_chunks(column: pa.Array | pa.ChunkedArray, limit: int = CHUNK_BYTES, rows: int = 1 << 20) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -109,6 +112,32 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return segment_hashes(data, starts, ends, _WORD_CODES), counts
 
 
+def _in_marks(data: np.ndarray) -> np.ndarray:
+    """Whether each byte of UTF-8 text belongs to a mark, that is, to no letter, digit or accent."""
+    padded = np.concatenate([data, np.zeros(3, np.uint8)])
+    out = _MARKS[padded] & (padded < 0x80)
+    lead = np.flatnonzero(data >= 0xC0)
+    width = 2 + (data[lead] >= 0xE0) + (data[lead] >= 0xF0)
+    code = data[lead] & (0x7F >> width)
+    for k in range(1, 4):
+        code = np.where(width > k, code << 6 | padded[lead + k] & 0x3F, code)
+    marks = _MARKS[np.minimum(code, len(_MARKS) - 1)]
+    for k in range(4):
+        out[lead[marks & (width > k)] + k] = True
+    return out[: len(data)]
+
+
+def bare_word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """As ``word_hashes``, but without the marks around each word; a word of marks alone stays as it is."""
+    starts, ends, counts = word_spans(data, offsets)
+    kept = ~_in_marks(data)
+    before = np.concatenate([[0], np.cumsum(kept)])
+    at, low, high = np.flatnonzero(kept), before[starts], before[ends]
+    some = high > low
+    starts[some], ends[some] = at[low[some]], at[high[some] - 1] + 1
+    return segment_hashes(data, starts, ends, _WORD_CODES), counts
+
+
 def shingle_hashes(words: np.ndarray, counts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of every ``size``-word window of each text, and the text each belongs to.
 

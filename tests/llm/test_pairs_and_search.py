@@ -55,6 +55,22 @@ def test_leaks_are_found_and_clean_documents_left(spark, documents):
     assert find_leaks(docs, items.limit(0)).collect() == []
 
 
+def test_leaks_touched_by_other_text(spark, documents):
+    question, answer, around = (" ".join(f"é{w}" for w in _words(k, n)) for k, n in ((1, 25), (2, 3), (5, 400)))
+    items = spark.createDataFrame([(7, f"¿{question}?", f"{answer}.")], "item_id long, question string, answer string")
+    docs = documents(
+        [
+            (1, f"{around} ({question}?) {answer}.%%% {around}"),
+            (2, f"{around} {question.replace(' ', '*** ')} «{answer}…» {around}"),
+            (3, f"{around} {question} {answer}and {around}"),
+            (4, f"{around} {answer} {around}"),
+            (5, f"{around} {question} {answer} {around}".upper()),
+        ]
+    )  # marks and run-on words are made up for the test
+    found = {r.doc_id: (r.question_overlap, r.answer_overlap) for r in find_leaks(docs, items).collect()}
+    assert found == {1: (1.0, 1.0), 2: (1.0, 1.0), 3: (1.0, 0.0), 5: (1.0, 1.0)}
+
+
 def test_top_k_equals_brute_force(spark):
     draw = np.random.default_rng(3)
     vectors = [(i, [float(x) for x in v]) for i, v in enumerate(draw.normal(0, 0.2, (300, 16)))]
