@@ -4,8 +4,8 @@ A document's evidence is the difference of its log-likelihoods under the two mod
 divided by its number of words. Both models back off to the same continuation counts.
 Only expressions that the classes use at clearly different rates keep counts of their
 own; all others, rare ones above all, weigh the same in both models and decide nothing.
-A logistic curve, fitted on training documents kept out of the counts, turns evidence
-into a score.
+Marks around a word do not make it another word. A logistic curve, fitted on training
+documents kept out of the counts, turns evidence into a score.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sendwise.llm.hashing import U64, HashTable, mix, text_chunks, word_hashes
+from sendwise.llm.hashing import U64, HashTable, bare_word_hashes, mix, text_chunks
 
 START = U64(1)
 PAIR = U64(0xD6E8FEB86659FD93)
@@ -27,7 +27,7 @@ PAIR = U64(0xD6E8FEB86659FD93)
 
 def _pairs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each word's predecessor (a start mark for the first), the word, and the words of each text."""
-    words, counts = word_hashes(data, offsets)
+    words, counts = bare_word_hashes(data, offsets)
     before = np.empty_like(words)
     before[1:] = words[:-1]
     before[(np.cumsum(counts) - counts)[counts > 0]] = START
