@@ -155,11 +155,20 @@ def main_text(html: str | None) -> str:
                 break
             top = below
 
+    # Articles inside a main element are its text, or teasers if most of the chosen text stands outside them.
+    inner, k = 0, best + 1
+    while k < ends[best]:
+        if tags[k] == "article":
+            inner += chars[k] - link_chars[k]
+        k = ends[k] if tags[k] == "article" else k + 1
+    apart = chars[best] - link_chars[best] > 2 * inner
+
     drop = [False] * n
     for k in range(top + 1, ends[top]):
         links_only = tags[k] in LISTS and 2 * link_chars[k] > chars[k]
         sparse = not whole and parents[k] == top and tags[k] not in HEADINGS | INLINE and density[k] < threshold
-        drop[k] = drop[parents[k]] or side[k] or links_only or sparse or tags[k] == "article" != tags[top] == "main"
+        teaser = tags[top] == "main" and tags[k] == "article" and density[k] < threshold and (apart or not best <= k < ends[best])
+        drop[k] = drop[parents[k]] or side[k] or links_only or sparse or teaser
     blocks: dict[int, list[str]] = {}
     for node, block, text in page.texts:
         if top <= node < ends[top] and not drop[node] and not side[node]:

@@ -21,6 +21,9 @@ LONG = "A sentence that is long enough to be the text of an article, and not a l
         (f"<div class=menu><a href=a>Home</a></div><div><h2>Title</h2><p>{LONG}</p><p>{LONG}</p></div><div id=comments><p>{LONG} {LONG}</p></div>", f"Title\n{LONG}\n{LONG}"),
         (f"<article><header><h1>Title</h1></header><p>{LONG}</p><form>Name <input></form><aside>{LONG}</aside><script>var a = '<p>';</script></article>", f"Title\n{LONG}"),
         (f"<div class='wrap no-sidebar'><p>{LONG}</p><p>{LONG}</p></div>", f"{LONG}\n{LONG}"),
+        (f"<main><h1>Title</h1><article>{LONG}<br>{LONG}</article></main>", f"Title\n{LONG} {LONG}"),
+        (f"<main><h1>Title</h1>{f'<article><p>{LONG}</p></article>' * 3}</main>", f"Title\n{LONG}\n{LONG}\n{LONG}"),
+        (f"<main><div><p>{LONG}</p><p>{LONG}</p></div><article><h3><a href=a>Other</a></h3></article></main>", f"{LONG}\n{LONG}"),
         ("<div>" * 20_000 + LONG, LONG),
         ("</p></b><a>x", "x"),
     ],
