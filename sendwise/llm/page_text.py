@@ -27,6 +27,8 @@ SIDE_NAMES = re.compile(
     r"(?<![a-z])(?<!no-)(?<!has-)(?<!with-)(ads?|advert\w*|sponsor\w*|promo\w*|cookies?|consent|gdpr|notice|newsletter|subscribe|popup|modal|sidebar"
     r"|nav|navbar|navigation|menu|breadcrumbs?|footer|comments?|commentlist|disqus|respond|replies|share|sharing|social|related|widget)(?![a-z])"
 )
+# Names of parts that lead elsewhere if they are mostly links.
+LINK_NAMES = re.compile(r"(?<![a-z])(pager|pagination|toc|tags?|taglist|recommend\w*|trending|popular|read-next|see-also|more-from|quick-?links)(?![a-z])")
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}, "a": {"a"}}
 SCOPE = {"ul", "ol", "dl", "table", "tbody", "thead", "div", "section", "article", "body"}
 HEADINGS = {"h1", "h2", "h3"}
@@ -39,6 +41,7 @@ class _Page(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.tags, self.parents, self.side, self.inside = ["body"], [-1], [False], [False]
+        self.leads_away = [False]
         self.open, self.unclosed = [0], Counter(["body"])
         self.block = 0
         self.texts: list[tuple[int, int, str]] = []
@@ -71,20 +74,25 @@ class _Page(HTMLParser):
         self.tags.append(tag)
         self.parents.append(parent)
         self.side.append(self.side[parent] or self._is_side(tag, dict(attrs), self.inside[parent]))
+        self.leads_away.append(bool(LINK_NAMES.search(self._names(dict(attrs)))))
         self.inside.append(self.inside[parent] or tag in ("article", "main"))
         if tag not in VOID:
             self.open.append(len(self.tags) - 1)
             self.unclosed[tag] += 1
 
     @staticmethod
-    def _is_side(tag: str, attrs: dict[str, str | None], inside: bool) -> bool:
+    def _names(attrs: dict[str, str | None]) -> str:
+        return f"{attrs.get('class') or ''} {attrs.get('id') or ''}".lower().replace("_", "-")
+
+    @classmethod
+    def _is_side(cls, tag: str, attrs: dict[str, str | None], inside: bool) -> bool:
         if tag in NEVER_TEXT or "hidden" in attrs or attrs.get("aria-hidden") == "true":
             return True
         if tag == "header" or (attrs.get("role") or "").lower() in SIDE_ROLES:
             return not inside or tag != "header"
         if tag == "main" or (tag == "article" and not inside):
             return False
-        return bool(SIDE_NAMES.search(f"{attrs.get('class') or ''} {attrs.get('id') or ''}".lower().replace("_", "-")))
+        return bool(SIDE_NAMES.search(cls._names(attrs)))
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
@@ -165,7 +173,8 @@ def main_text(html: str | None) -> str:
 
     drop = [False] * n
     for k in range(top + 1, ends[top]):
-        links_only = tags[k] in LISTS and 2 * link_chars[k] > chars[k]
+        # Lists of links in a marked article are references and the like, unless their names say otherwise.
+        links_only = tags[k] in LISTS and 2 * link_chars[k] > chars[k] and (not whole or page.leads_away[k])
         sparse = not whole and parents[k] == top and tags[k] not in HEADINGS | INLINE and density[k] < threshold
         teaser = tags[top] == "main" and tags[k] == "article" and density[k] < threshold and (apart or not best <= k < ends[best])
         drop[k] = drop[parents[k]] or side[k] or links_only or sparse or teaser

@@ -24,6 +24,8 @@ LONG = "A sentence that is long enough to be the text of an article, and not a l
         (f"<main><h1>Title</h1><article>{LONG}<br>{LONG}</article></main>", f"Title\n{LONG} {LONG}"),
         (f"<main><h1>Title</h1>{f'<article><p>{LONG}</p></article>' * 3}</main>", f"Title\n{LONG}\n{LONG}\n{LONG}"),
         (f"<main><div><p>{LONG}</p><p>{LONG}</p></div><article><h3><a href=a>Other</a></h3></article></main>", f"{LONG}\n{LONG}"),
+        (f"<article><p>{LONG}</p><ul><li><a href=a>Source A</a><li><a href=b>Source B</a></ul><ul class=post-tags><li><a href=c>Tag</a></ul></article>", f"{LONG}\nSource A\nSource B"),
+        (f"<article><p>{LONG}</p><table><tr><td><a href=a>Name</a></table><div class=related><a href=c>Other</a></div></article>", f"{LONG}\nName"),
         ("<div>" * 20_000 + LONG, LONG),
         ("</p></b><a>x", "x"),
     ],
