@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import assert_same, duck
+from comparing import assert_same, duck
 from sendwise.plans import analysis as A
 from sendwise.plans import analysis_sql as AS
 from sendwise.plans import modelling as M

@@ -1,7 +1,7 @@
 """Send hours, waits per segment, the backtest and histogram gaps, on rows made up for the test."""
 
 import numpy as np
-from conftest import assert_same, duck
+from comparing import assert_same, duck
 
 from sendwise.operators.distributions import empty_bars, freedman_diaconis_bins
 from sendwise.plans import analysis_sql, modelling
