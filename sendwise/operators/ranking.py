@@ -1,12 +1,11 @@
 """Global order positions without funnelling rows through one task.
 
-``ordered_positions`` gives each row the total weight of the rows before it
-in a total order (optionally within groups). Rows are range-partitioned on
-the sort key, the partitioning is materialised once with a reliable
-checkpoint (so the per-partition totals and the rows always agree, even when
-an executor is lost and work is recomputed), partition totals become
-offsets, and a window within each range partition adds the local running
-total. Only one row per (partition, group) reaches the offset computation.
+``ordered_positions`` gives each row the number (or total weight) of the rows
+before it in a total order, optionally within groups. Rows are shuffled once,
+into ranges of the sort key, and sorted and numbered there. A reliable
+checkpoint then fixes which rows a range holds, so that its totals and its
+rows agree even when an executor is lost. Range totals become offsets, one
+row per range and group, which are added to the numbers within the ranges.
 
 Everything that needs a rank builds on it: exact quantiles, ``sort_rank``,
 seeded permutations (``hash_rank``) and exact-size splits and samples.
@@ -24,6 +23,8 @@ from sendwise.functions.keyed_random import keyed_uniform
 from sendwise.session import ensure_checkpoint_dir
 
 ROWS_PER_RANGE = 2_000_000
+ROWS_WORTH_A_TASK = 20_000
+ROW_BITS = 33  # of monotonically_increasing_id
 COPIES_PER_STEP = 10_000
 
 
@@ -49,27 +50,27 @@ def ordered_positions(
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
     n = total_rows if total_rows is not None else df.count()
-    parts = max(1, math.ceil(n / rows_per_range))
-    order = _cols(order_by)
-    w = F.col(weight) if weight else F.lit(1).cast("bigint")
-    ranged = (
-        df.repartitionByRange(parts, *[F.col(b) for b in by], *order)
-        .withColumn("_range", F.spark_partition_id())
-        .withColumn("_w", w.cast("bigint"))
-        .checkpoint(eager=True)
-    )
-    totals = ranged.groupBy("_range", *by).agg(F.sum("_w").alias("_range_total"))
+    at_once = min(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(n / ROWS_WORTH_A_TASK))
+    parts = max(1, at_once, math.ceil(n / rows_per_range))
+    order = [*(F.col(b) for b in by), *_cols(order_by)]
+    # Ids count the rows of each range from 0, in their sorted order, with the range in the bits above.
+    ranged = df.repartitionByRange(parts, *order).sortWithinPartitions(*order).withColumn("_id", F.monotonically_increasing_id()).checkpoint()
+    row = F.col("_id").bitwiseAND((1 << ROW_BITS) - 1)
+    ranged = ranged.withColumn("_range", F.shiftright("_id", ROW_BITS)).withColumn("_row", row).drop("_id")
+    if weight:
+        local = Window.partitionBy("_range", *by).orderBy("_row").rowsBetween(Window.unboundedPreceding, -1)
+        ranged = ranged.withColumn("_row", F.coalesce(F.sum(F.col(weight).cast("bigint")).over(local), F.lit(0)))
+    amount = F.sum(F.col(weight).cast("bigint")) if weight else F.count(F.lit(1))
+    totals = ranged.groupBy("_range", *by).agg(amount.alias("_range_total"), F.min("_row").alias("_first"))
     earlier_ranges = Window.partitionBy(*by).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        "_range", *by, F.coalesce(F.sum("_range_total").over(earlier_ranges), F.lit(0)).alias("_offset")
-    )
-    local = Window.partitionBy("_range", *by).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    positioned = ranged.withColumn("_local", F.coalesce(F.sum("_w").over(local), F.lit(0)))
-    return (
-        positioned.join(offsets, ["_range", *by])
-        .withColumn(before_col, (F.col("_offset") + F.col("_local")).cast("bigint"))
-        .drop("_range", "_w", "_offset", "_local")
-    )
+    earlier = F.coalesce(F.sum("_range_total").over(earlier_ranges), F.lit(0))
+    offsets = totals.select("_range", *(F.col(b).alias(f"_by_{b}") for b in by), (earlier - F.col("_first")).alias("_offset"))
+    same = F.col("_range") == F.col("_of")
+    for b in by:
+        same &= F.col(b).eqNullSafe(F.col(f"_by_{b}"))
+    offsets = offsets.withColumnRenamed("_range", "_of")
+    joined = ranged.join(offsets if by else F.broadcast(offsets), same)  # without groups, one row a range
+    return joined.select(*df.columns, (F.col("_offset") + F.col("_row")).cast("bigint").alias(before_col))
 
 
 def sort_rank(
@@ -140,21 +141,3 @@ def first_share_flag(
     pos = ordered_positions(slim, ["_draw", *key_cols], total_rows=n)
     row = pos.where(F.col("_before") == count - 1).select("_draw", *key_cols).first()
     return lexicographic_at_most([draw, *[F.col(k) for k in key_cols]], list(row))
-
-
-def first_share(
-    df: DataFrame,
-    key_cols: Sequence[str],
-    count: int,
-    seed: int = 33,
-    salt: str = "order",
-    flag_col: str = "chosen",
-) -> DataFrame:
-    """Flag exactly ``count`` rows: those first in the seeded permutation.
-
-    Rows may repeat: the permutation orders rows by a draw on ``key_cols``
-    and then by the key columns, and equal rows are told apart by their
-    position, so the flag still marks exactly ``count`` rows.
-    """
-    ranked = hash_rank(df, key_cols, seed, "_rank", salt)
-    return ranked.withColumn(flag_col, F.col("_rank") <= F.lit(count)).drop("_rank")

@@ -44,3 +44,18 @@ def test_ordered_positions_with_weights(spark):
     df = spark.createDataFrame([(1, 3), (2, 1), (5, 2), (9, 4)], "v int, w long")
     got = {r["v"]: r["_before"] for r in ordered_positions(df, ["v"], weight="w").collect()}
     assert got == {1: 0, 2: 3, 5: 4, 9: 6}
+
+
+def test_positions_within_groups_and_ranges(spark):
+    rows = [(g, v) for g in (None, "a", "b") for v in range(40)]
+    df = spark.createDataFrame(rows, "g string, v int").repartition(5)
+    got = sorted(((r["g"] or "", r["v"], r["rank"]) for r in sort_rank(df, ["v"], by=["g"], rows_per_range=7).collect()))
+    assert got == sorted((g or "", v, v + 1) for g, v in rows)
+
+
+def test_ranking_shuffles_rows_once(spark, sf001):
+    from sendwise.plans.analysis import sort_by_open_hour
+
+    plan = sort_by_open_hour(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan
+    assert "hashpartitioning(_range" not in plan.split("BroadcastExchange")[0]
