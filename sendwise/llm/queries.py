@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sendwise.llm import archives, decontamination, language_id, ngram_join, packing, page_text, token_lengths, top_k, toxicity, word_model
+from sendwise.llm import archives, decontamination, language_id, manifest, ngram_join, packing, page_text, token_lengths, top_k, toxicity, word_model
 from sendwise.session import scratch_path
 
 
@@ -80,3 +80,30 @@ def text_probabilities(spark: SparkSession, tables: str) -> DataFrame:
     """Log10 probability of every document; a seventh of the documents takes no part in learning."""
     scored = word_model.score_texts(table(spark, tables, "documents"), fold(7) != 2)
     return scored.select("doc_id", (fold(7) == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def dataset_manifest(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document's place in a hash tree by language, and what the root becomes if a seventh of them are tampered with.
+
+    Tampering adds 1 to n_chars. Each tampered document is checked on its own, against the root of all others untouched.
+    """
+    before, after = ("doc_id", "source", "lang", "n_chars", "text"), F.col("n_chars") + 1
+    changed = manifest.row_digest([after if c == "n_chars" else F.col(c) for c in before])
+    leaves = table(spark, tables, "documents").select(
+        "doc_id", "lang", manifest.row_digest([F.col(c) for c in before]).alias("leaf"), F.when(fold(7) == 0, changed).alias("seen")
+    )
+    proven = manifest.build_manifest(leaves.withColumn("seen", F.coalesce("seen", "leaf")), "lang", "doc_id")
+    versions = manifest.copy_versions(proven, "seen")
+
+    def text(digest: Column) -> Column:
+        return F.lower(F.hex(digest))
+
+    folded = F.when(F.size("copies") > 0, F.element_at("copies", -1)).otherwise(F.col("seen"))
+    beside = F.concat_ws("", F.transform("path", lambda x: text(x["digest"])))
+    return versions.select(
+        "doc_id",
+        *(text(F.col(c)).alias(c) for c in ("leaf", "subroot", "root")),
+        F.sha2(beside, 256).alias("proof_sha256"),
+        text(folded).alias("folded_root"),
+        (folded == F.col("root")).alias("verified"),
+    )
