@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sendwise.llm import archives, decontamination, language_id, manifest, ngram_join, packing, page_text, token_lengths, top_k, toxicity, word_model
+from sendwise.llm import alignment, archives, decontamination, language_id, manifest, ngram_join, packing, page_text, token_lengths, top_k, toxicity, word_model
 from sendwise.session import scratch_path
 
 
@@ -107,3 +107,10 @@ def dataset_manifest(spark: SparkSession, tables: str) -> DataFrame:
         text(folded).alias("folded_root"),
         (folded == F.col("root")).alias("verified"),
     )
+
+
+def token_alignments(spark: SparkSession, tables: str) -> DataFrame:
+    """How the tokens of two public tokenizers line up in every document."""
+    second = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return alignment.align_documents(table(spark, tables, "documents"), default_tokenizer(), second, keep=digest).withColumnRenamed("groups", "groups_sha256")
