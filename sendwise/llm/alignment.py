@@ -10,9 +10,9 @@ each Python worker aligns a stretch it has met only once.
 
 from __future__ import annotations
 
-from bisect import bisect_left
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,43 +26,38 @@ from sendwise.session import ensure_checkpoint_dir
 
 SHARED_LINKS = 1 << 20
 MOST_STRETCHES = 300_000
+LARGE_GROUP = 4096
 COLUMNS = ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups", "rest"]
 
 
-def common_ends(short: Sequence[int], long: Sequence[int]) -> list[tuple[int, int]]:
-    """Where two ascending lists agree, as pairs of indices.
+def common_ends(short: np.ndarray, long: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where two ascending arrays agree, as indices into either.
 
-    Each end of the shorter list gallops through the longer one: steps double until they pass it,
-    and a binary search inside the last step finds its place.
+    Each end of the shorter one gallops through the longer one, from the place that its own rank
+    suggests: steps double until they have passed it, and a binary search inside the last step
+    finds it. All ends search at the same time.
     """
-    found, at = [], 0
-    for i, end in enumerate(short):
-        step = 1
-        while at + step < len(long) and long[at + step] < end:
-            step *= 2
-        at = bisect_left(long, end, at + step // 2, min(at + step + 1, len(long)))
-        if at == len(long):
-            break
-        if long[at] == end:
-            found.append((i, at))
-    return found
-
-
-def token_groups(ends_a: Sequence[int], ends_b: Sequence[int]) -> list[tuple[slice, slice]]:
-    """The tokens of A and of B in each group: what lies between two common ends in either list."""
-    if len(ends_a) <= len(ends_b):
-        common = common_ends(ends_a, ends_b)
-    else:
-        common = [(a, b) for b, a in common_ends(ends_b, ends_a)]
-    groups, a, b = [], 0, 0
-    for last_a, last_b in common:
-        groups.append((slice(a, last_a + 1), slice(b, last_b + 1)))
-        a, b = last_a + 1, last_b + 1
-    return groups
-
-
-def _ends(tokens: list[bytes]) -> list[int]:
-    return np.cumsum([len(t) for t in tokens]).tolist()
+    if not len(short):
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    last = len(long) - 1
+    low = np.arange(len(short)) * len(long) // len(short)
+    high, step = low.copy(), 1
+    while (early := (long[low] > short) & (low > 0)).any():
+        high[early] = low[early]
+        low[early] = np.maximum(low[early] - step, 0)
+        step *= 2
+    step = 1
+    while (late := (long[high] < short) & (high < last)).any():
+        low[late] = high[late]
+        high[late] = np.minimum(high[late] + step, last)
+        step *= 2
+    while (apart := low < high).any():
+        middle = (low + high) >> 1
+        below = apart & (long[middle] < short)
+        low = np.where(below, middle + 1, low)
+        high = np.where(apart & ~below, middle, high)
+    found = np.flatnonzero(long[low] == short)
+    return found, low[found]
 
 
 def _stretches(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -83,22 +78,50 @@ def _spread(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.repeat(starts - before, counts) + np.arange(counts.sum())
 
 
+class Vocabulary:
+    """The bytes of each token of a tokenizer, and its id as text, followed by ``,`` or by ``end``."""
+
+    def __init__(self, tokens: list[bytes], end: str):
+        self.lengths = np.array([len(t) for t in tokens], np.int64)
+        self.starts = np.cumsum(self.lengths) - self.lengths
+        self.data = np.frombuffer(b"".join(tokens), np.uint8)
+        self.inner, self.last = (np.array([f"{i}{mark}" for i in range(len(tokens))], object) for mark in (",", end))
+
+    def differs(self, ids: np.ndarray, counts: np.ndarray, data: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """Whether the tokens of each stretch give other bytes than ``data`` holds for it."""
+        lengths = self.lengths[ids]
+        owner = np.repeat(np.arange(len(counts)), counts)
+        wrong = np.bincount(owner, lengths, len(counts)).astype(np.int64) != sizes
+        same_size = ~wrong[owner]
+        got = self.data[_spread(self.starts[ids[same_size]], lengths[same_size])]
+        stretch = np.repeat(np.arange(len(sizes)), sizes)
+        stretch, data = stretch[~wrong[stretch]], data[~wrong[stretch]]
+        wrong[stretch[got != data]] = True
+        return wrong
+
+
+def _flat(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    counts = np.fromiter(map(len, lists), np.int64, len(lists))
+    return np.fromiter(chain.from_iterable(lists), np.int64, int(counts.sum())), counts
+
+
 class Aligner:
     """Aligns batches of texts; what it knows of a stretch is kept until ``forget``."""
 
     def __init__(self, path_a: str, path_b: str):
         self.a = encoder(path_a)
-        self.bytes_a = {i: bytes(map(_BYTE_OF.get, t)) for t, i in self.a.tokenizer.get_vocab(with_added_tokens=False).items() if all(c in _BYTE_OF for c in t)}
+        tokens = {i: t for t, i in self.a.tokenizer.get_vocab().items()}
+        self.of_a = Vocabulary([bytes(_BYTE_OF.get(c, 0) for c in tokens.get(i, "")) for i in range(max(tokens) + 1)], "|")
         self.b = sentencepiece.SentencePieceProcessor(model_file=path_b)
-        piece = self.b.id_to_piece
-        self.bytes_b = [bytes([int(piece(i)[3:5], 16)]) if self.b.is_byte(i) else piece(i).replace("▁", " ").encode() for i in range(self.b.get_piece_size())]
+        pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
+        self.of_b = Vocabulary([bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)], ";")
         self.space = self.b.piece_to_id("▁")
         self.forget()
 
     def forget(self) -> None:
         self.entry_of: dict[int, int] = {}
         self.link_of: dict[int, int] = {}
-        self.groups: list[bytes] = []
+        self.groups: list[str] = []
         self.sizes = np.zeros((0, 6), np.int64)  # tokens of A, of B, groups, links; whether bytes differ; different links
         self.links, self.times = np.zeros(0, np.int64), np.zeros(0, np.int64)
 
@@ -107,34 +130,56 @@ class Aligner:
             return [self.a.quick.encode_ordinary(t) for t in texts]
         return [x.ids for x in self.a.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _learn(self, stretches: list[bytes]) -> None:
-        """Align new stretches, each with its leading space."""
-        texts = [s.decode() for s in stretches]
-        in_b = self.b.encode([t[1:] for t in texts], num_threads=1)
-        sizes, links, times = [], [], []
-        for raw, ids_a, ids_b in zip(stretches, self._encode_a(texts), in_b, strict=True):
-            ids_b = ids_b or [self.space]
-            parts_a, parts_b = [self.bytes_a[i] for i in ids_a], [self.bytes_b[i] for i in ids_b]
-            if b"".join(parts_a) != raw or b"".join(parts_b) != raw:
-                sizes.append((0, 0, 0, 0, 1, 0))
-                self.groups.append(b"")
-                continue
-            groups = [(ids_a[a], ids_b[b]) for a, b in token_groups(_ends(parts_a), _ends(parts_b))]
-            pairs: Counter[int] = Counter()
-            for a, b in groups:
-                if len(a) == len(b) == 1:
-                    pairs[a[0] << 32 | b[0]] += 1
-                else:
-                    of_b = Counter(b)
-                    for x, n in Counter(a).items():
-                        for y, m in of_b.items():
-                            pairs[x << 32 | y] += n * m
-            links += [self.link_of.setdefault(p, len(self.link_of)) for p in pairs]
-            times += pairs.values()
-            sizes.append((len(ids_a), len(ids_b), len(groups), sum(pairs.values()), 0, len(pairs)))
-            self.groups.append(";".join(f"{','.join(map(str, a))}|{','.join(map(str, b))}" for a, b in groups).encode())
-        self.sizes = np.concatenate([self.sizes, np.array(sizes, np.int64)])
-        self.links, self.times = np.concatenate([self.links, np.array(links, np.int64)]), np.concatenate([self.times, np.array(times, np.int64)])
+    def _learn(self, data: np.ndarray, sizes: np.ndarray) -> None:
+        """Align new stretches of ``sizes`` bytes, each with its leading space."""
+        raw, ends = data.tobytes(), np.cumsum(sizes)
+        texts = [raw[e - n : e].decode() for e, n in zip(ends.tolist(), sizes.tolist(), strict=True)]
+        ids_a, n_a = _flat(self._encode_a(texts))
+        ids_b, n_b = _flat([ids or [self.space] for ids in self.b.encode([t[1:] for t in texts], num_threads=1)])
+        bad = self.of_a.differs(ids_a, n_a, data, sizes) | self.of_b.differs(ids_b, n_b, data, sizes)
+        ids_a, ids_b = ids_a[~np.repeat(bad, n_a)], ids_b[~np.repeat(bad, n_b)]
+        n_a, n_b = np.where(bad, 0, n_a), np.where(bad, 0, n_b)
+
+        # Both end with every stretch, so one search aligns all stretches.
+        ends_a, ends_b = np.cumsum(self.of_a.lengths[ids_a]), np.cumsum(self.of_b.lengths[ids_b])
+        if len(ends_a) <= len(ends_b):
+            last_a, last_b = common_ends(ends_a, ends_b)
+        else:
+            last_b, last_a = common_ends(ends_b, ends_a)
+        in_a, in_b = np.diff(last_a, prepend=-1), np.diff(last_b, prepend=-1)
+        owner = np.repeat(np.arange(len(sizes)), n_a)[last_a]
+        n_groups = np.bincount(owner, minlength=len(sizes))
+        n_links = np.bincount(owner, in_a * in_b, len(sizes)).astype(np.int64)
+
+        # Links: each token of A in a group with each of B. Large groups count equal ids first.
+        large = np.flatnonzero(in_a * in_b > LARGE_GROUP)
+        small = np.flatnonzero(in_a * in_b <= LARGE_GROUP)
+        first_a, first_b = last_a + 1 - in_a, last_b + 1 - in_b
+        each_a = _spread(first_a[small], in_a[small])
+        partners = np.repeat(in_b[small], in_a[small])
+        pairs = np.repeat(ids_a[each_a] << 32, partners) | ids_b[_spread(np.repeat(first_b[small], in_a[small]), partners)]
+        of, times = np.repeat(owner[small], in_a[small] * in_b[small]), np.ones(len(pairs), np.int64)
+        for g in large.tolist():
+            b, m = np.unique(ids_b[first_b[g] : last_b[g] + 1], return_counts=True)
+            for a, n in Counter(ids_a[first_a[g] : last_a[g] + 1].tolist()).items():
+                pairs, times = np.concatenate([pairs, a << 32 | b]), np.concatenate([times, n * m])
+                of = np.concatenate([of, np.full(len(b), owner[g])])
+        different, back = np.unique(pairs, return_inverse=True)
+        numbers = np.fromiter((self.link_of.setdefault(p, len(self.link_of)) for p in different.tolist()), np.int64, len(different))
+        held, back = np.unique(of << 32 | numbers[back], return_inverse=True)
+        self.links = np.concatenate([self.links, held & 0xFFFFFFFF])
+        self.times = np.concatenate([self.times, np.bincount(back, times, len(held)).astype(np.int64)])
+        n_held = np.bincount(held >> 32, minlength=len(sizes))
+        self.sizes = np.concatenate([self.sizes, np.stack([n_a, n_b, n_groups, n_links, bad, n_held], axis=1)])
+
+        # The groups as text: the ids of A, then those of B, group by group.
+        text = np.empty(len(ids_a) + len(ids_b), object)
+        group_a, group_b = np.repeat(np.arange(len(in_a)), in_a), np.repeat(np.arange(len(in_b)), in_b)
+        at_a, at_b = np.arange(len(ids_a)) + first_b[group_a], np.arange(len(ids_b)) + last_a[group_b] + 1
+        text[at_a], text[at_b] = self.of_a.inner[ids_a], self.of_b.inner[ids_b]
+        text[at_a[last_a]], text[at_b[last_b]] = self.of_a.last[ids_a[last_a]], self.of_b.last[ids_b[last_b]]
+        text, ends = text.tolist(), np.cumsum(n_a + n_b)
+        self.groups += ["".join(text[e - n : e]) for e, n in zip(ends.tolist(), (n_a + n_b).tolist(), strict=True)]
 
     def entries(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Entries of the stretches of all texts in reading order, and how many each text has.
@@ -149,9 +194,9 @@ class Aligner:
         found = np.array([self.entry_of.get(h, -1) for h in hashes.tolist()], np.int64)
         new = np.flatnonzero(found < 0)
         if len(new):
-            raw = full.tobytes()
             found[new] = len(self.groups) + np.arange(len(new))
-            self._learn([raw[starts[i] : ends[i]] for i in first[new].tolist()])
+            sizes = (ends - starts)[first[new]]
+            self._learn(full[_spread(starts[first[new]], sizes)], sizes)
             self.entry_of.update(zip(hashes[new].tolist(), found[new].tolist(), strict=True))
         entries = found[back]
         at = np.searchsorted(starts, bounds)
@@ -277,7 +322,7 @@ def align_documents(
                 rest = pa.ListArray.from_arrays(pa.array(of_text, pa.int32()), values)
 
                 names = list(map(known.groups.__getitem__, entries.tolist()))
-                groups = [b";".join(names[b - n : b]).decode() for b, n in zip(ends.tolist(), each.tolist(), strict=True)]
+                groups = ["".join(names[b - n : b])[:-1] for b, n in zip(ends.tolist(), each.tolist(), strict=True)]
                 ids = batch.column(0).slice(first, len(each))
                 yield pa.RecordBatch.from_arrays([ids, *(pa.array(c) for c in per_text.T), pa.array(groups, pa.string()), rest], COLUMNS)
 

@@ -4,6 +4,7 @@ import os
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
@@ -25,8 +26,9 @@ def second_tokenizer():
 def test_galloping_finds_all_common_ends():
     draw = random.Random(5)
     for _ in range(300):
-        a, b = (sorted(draw.sample(range(200), draw.randrange(60))) for _ in range(2))
-        assert [a[i] for i, _ in common_ends(a, b)] == sorted(set(a) & set(b)) == [b[j] for _, j in common_ends(a, b)]
+        a, b = (np.array(sorted(draw.sample(range(200), draw.randrange(60))), int) for _ in range(2))
+        in_a, in_b = common_ends(a, b) if len(b) else (a[:0], b)
+        assert a[in_a].tolist() == b[in_b].tolist() == sorted(set(a.tolist()) & set(b.tolist()))
 
 
 @pytest.mark.parametrize("shared", [1 << 20, 40, 0])
