@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sendwise.llm import alignment, archives, decontamination, language_id, manifest, ngram_join, packing, page_text, token_lengths, top_k, toxicity, word_model
+from sendwise.llm import alignment, archives, decontamination, language_id, manifest, ngram_join, packing, page_text, repeats, token_lengths, top_k, toxicity, word_model
 from sendwise.session import scratch_path
 
 
@@ -114,3 +114,10 @@ def token_alignments(spark: SparkSession, tables: str) -> DataFrame:
     second = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
     return alignment.align_documents(table(spark, tables, "documents"), default_tokenizer(), second, keep=digest).withColumnRenamed("groups", "groups_sha256")
+
+
+def texts_without_repeats(spark: SparkSession, tables: str) -> DataFrame:
+    """What is left of every document without strings of 50 bytes that an earlier document holds."""
+    cut = repeats.cut_repeats(table(spark, tables, "documents"))
+    removed = (F.col("n_bytes") - F.length("kept")).cast("long")
+    return cut.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("repeats").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
