@@ -21,6 +21,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -44,7 +45,7 @@ SPANS = "block long, starts binary, sizes binary"
 
 
 def _pack(values: np.ndarray) -> bytes:
-    return zstandard.ZstdCompressor(level=1).compress(np.ascontiguousarray(values).tobytes())
+    return zstandard.ZstdCompressor(level=3).compress(np.ascontiguousarray(values).tobytes())
 
 
 def _unpack(data: bytes, kind: type = np.uint8) -> np.ndarray:
@@ -173,7 +174,7 @@ def _wide_keys(table: pa.Table, column: str) -> np.ndarray:
 
 
 def _send_runs(key_parts: int, run_parts: int, length: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
-    """The runs of a block that others may repeat, by part, and (part -1) the ranges that the block itself settles."""
+    """The runs of a block that others may repeat, by part, and (without ids) the ranges that the block itself settles."""
 
     def send(block: pa.Table, shared: pa.Table) -> pa.Table:
         row = block.to_pylist()[0]
@@ -196,7 +197,7 @@ def _send_runs(key_parts: int, run_parts: int, length: int) -> Callable[[pa.Tabl
         least = owner[first][np.cumsum(first) - 1] if len(starts) else owner
         later = owner > least
         sizes = (ends - starts).astype(np.uint32)
-        rows = [(row["block"], -1, None, _pack(starts[later]), _pack(sizes[later]), None)]
+        rows = [(row["block"], row["block"] % run_parts, None, _pack(starts[later]), _pack(sizes[later]), None)]
         starts, sizes, keys, owner = starts[~later], sizes[~later], keys[~later], owner[~later]
         part = (keys % U64(run_parts)).astype(np.int64)
         order = np.argsort(part, kind="stable")
@@ -214,9 +215,14 @@ def _split(sorted_keys: np.ndarray, values: np.ndarray) -> tuple[list[int], list
 
 
 def _find_repeats(length: int) -> Callable[[pa.Table], pa.Table]:
-    """Ranges of the group's runs that a document with a smaller id holds as well, by block."""
+    """Ranges of the group's runs that a document with a smaller id holds as well, by block; settled ones pass through."""
 
     def find(group: pa.Table) -> pa.Table:
+        settled = group.filter(pc.is_null(group["ids"])).select(["block", "starts", "sizes"])
+        group = group.filter(pc.is_valid(group["ids"]))
+        return pa.concat_tables([settled, compare(group)]) if len(group) else settled
+
+    def compare(group: pa.Table) -> pa.Table:
         ids, starts = _unpack_all(group["ids"], np.int64), _unpack_all(group["starts"], np.int64)
         sizes, data = _unpack_all(group["sizes"], np.uint32).astype(np.int64), _unpack_all(group["data"])
         block = np.repeat(group["block"].to_numpy(), [len(_unpack(x)) // 8 for x in group["ids"].to_pylist()])
@@ -306,7 +312,6 @@ def cut_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     blocks = held.where("part < 0").groupBy("block")
     keys = held.where("part >= 0").select("block", "part", "data")
     shared = keys.groupBy("part").applyInArrow(_shared_keys(COMMON), SHARED)
-    sent = blocks.cogroup(shared.groupBy("block")).applyInArrow(_send_runs(key_parts, run_parts, length), RUNS).checkpoint()
-    found = sent.where("part >= 0").groupBy("part").applyInArrow(_find_repeats(length), SPANS)
-    spans = found.union(sent.where("part < 0").select("block", "starts", "sizes"))
-    return blocks.cogroup(spans.groupBy("block")).applyInArrow(_cut, "doc_id long, n_bytes long, repeats array<struct<start: long, length: long>>, kept binary")
+    sent = blocks.cogroup(shared.groupBy("block")).applyInArrow(_send_runs(key_parts, run_parts, length), RUNS)
+    found = sent.groupBy("part").applyInArrow(_find_repeats(length), SPANS)
+    return blocks.cogroup(found.groupBy("block")).applyInArrow(_cut, "doc_id long, n_bytes long, repeats array<struct<start: long, length: long>>, kept binary")
