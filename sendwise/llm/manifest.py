@@ -73,9 +73,13 @@ def copy_path(leaf: bytes, path: Sequence[dict]) -> list[bytes]:
     return copies
 
 
-def _in_blocks(nodes: DataFrame) -> DataFrame:
-    """Add a node's block and the levels that the block folds; the topmost block has fewer."""
-    return nodes.withColumn("block", F.shiftright("position", BLOCK_BITS)).withColumn("fold", F.least("height", F.lit(BLOCK_BITS)))
+def _with_block(nodes: DataFrame) -> DataFrame:
+    return nodes.withColumn("block", F.shiftright("position", BLOCK_BITS))
+
+
+def _grouped(nodes: DataFrame) -> DataFrame:
+    """Add how many levels a node's block folds: the topmost block of a tree has fewer."""
+    return nodes.withColumn("fold", F.least("height", F.lit(BLOCK_BITS)))
 
 
 def _next_tier(nodes: DataFrame) -> DataFrame:
@@ -87,16 +91,19 @@ def _next_tier(nodes: DataFrame) -> DataFrame:
         made = [[first["tree"]], [first["block"]], [root], [first["height"] - first["fold"]]]
         return pa.table([pa.array(v, t) for v, t in zip(made, (pa.string(), pa.int64(), pa.binary(), pa.int32()), strict=True)], ["tree", "position", "digest", "height"])
 
-    slim = _in_blocks(nodes.select("tree", "position", "digest", "height"))
-    return slim.groupBy("tree", "block").applyInArrow(to_root, "tree string, position long, digest binary, height int")
+    slim = _grouped(nodes.select("tree", "block", "position", "digest", "height"))
+    return _with_block(slim.groupBy("tree", "block").applyInArrow(to_root, "tree string, position long, digest binary, height int"))
 
 
 def _tiers(nodes: DataFrame) -> list[DataFrame]:
     """``nodes`` (tree, position, digest and more) with their trees' height, then the tiers above, up to one node a tree."""
-    last = F.max("position")
-    heights = nodes.groupBy("tree").agg(F.when(last > 0, F.length(F.bin(last))).otherwise(0).cast("int").alias("height")).checkpoint()
-    tallest = heights.agg(F.max("height")).first()[0] or 0
-    tiers = [nodes.join(heights, "tree")]
+    last = F.col("last")
+    trees = nodes.groupBy("tree").agg(F.max("position").alias("last"))
+    trees = trees.select("tree", "last", F.when(last > 0, F.length(F.bin(last))).otherwise(0).cast("int").alias("height")).checkpoint()
+    tallest = trees.agg(F.max("height")).first()[0] or 0
+    # One row a block, so that a tree that holds most leaves is joined in as many places.
+    blocks = trees.select("tree", F.explode(F.sequence(F.lit(0).cast("long"), F.shiftright(last, BLOCK_BITS))).alias("block"), "height")
+    tiers = [_with_block(nodes).join(blocks, ["tree", "block"])]
     for _ in range(max(1, -(-tallest // BLOCK_BITS))):
         tiers.append(_next_tier(tiers[-1]).checkpoint())
     return tiers
@@ -120,10 +127,10 @@ def _extend(names: list[str]) -> Callable[[pa.Table, pa.Table], pa.Table]:
 def _descend(tiers: list[DataFrame], roots: DataFrame) -> DataFrame:
     """Pass ``roots`` (tree, position 0, subroot, root, path) down; the lowest tier with these columns and its own."""
     for nodes in reversed(tiers[:-1]):
-        kept = [f for f in nodes.schema if f.name != "height"]
+        kept = [f for f in nodes.schema if f.name not in ("height", "block")]
         schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept)
         above = roots.select("tree", F.col("position").alias("block"), "subroot", "root", "path")
-        grouped = _in_blocks(nodes).groupBy("tree", "block").cogroup(above.groupBy("tree", "block"))
+        grouped = _grouped(nodes).groupBy("tree", "block").cogroup(above.groupBy("tree", "block"))
         roots = grouped.applyInArrow(_extend([f.name for f in kept]), f"{schema}, subroot binary, root binary, path {PATH}")
     return roots
 

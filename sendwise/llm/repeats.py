@@ -232,6 +232,14 @@ def _find_repeats(length: int) -> Callable[[pa.Table], pa.Table]:
         least = np.full(len(first), np.iinfo(np.int64).max)
         np.minimum.at(least, back, ids)
         later = ids > least[back]
+
+        # Different runs can share strings only if they share a key.
+        heads = spread(at[first], np.full(len(first), length - min(SHORT, length) + 1))
+        keys = segment_hashes(data, heads, heads + min(SHORT, length)).reshape(len(first), -1).min(axis=1)
+        _, same, often = np.unique(keys, return_inverse=True, return_counts=True)
+        compared = often[same] > 1
+        number = np.cumsum(compared) - 1
+        first, least = first[compared], least[compared]
         text_sizes = sizes[first] + 1
         text = np.full(text_sizes.sum() + SORTED, END, np.uint8)
         begin = np.cumsum(text_sizes) - text_sizes
@@ -248,10 +256,11 @@ def _find_repeats(length: int) -> Callable[[pa.Table], pa.Table]:
 
         # Ranges in the blocks: whole runs of later documents, and repeated strings of the first.
         run_of = np.searchsorted(begin, repeated, side="right") - 1
-        holders = np.flatnonzero(~later)
-        order = np.argsort(back[holders], kind="stable")
-        holders = holders[order]
-        low, high = np.searchsorted(back[holders], run_of), np.searchsorted(back[holders], run_of, side="right")
+        holders = np.flatnonzero(~later & compared[back])
+        text_of = number[back[holders]]
+        order = np.argsort(text_of, kind="stable")
+        holders, text_of = holders[order], text_of[order]
+        low, high = np.searchsorted(text_of, run_of), np.searchsorted(text_of, run_of, side="right")
         held = holders[spread(low, high - low)]
         start = starts[held] + np.repeat(repeated - begin[run_of], high - low)
         block, start = np.concatenate([block[later], block[held]]), np.concatenate([starts[later], start])
