@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from sendwise.functions.clock import clock_hour, clock_minutes
 from sendwise.operators import prepare, profile, reshape
 from sendwise.plans.tables import contact_log
+from sendwise.sources.contact_log import read_contact_log_csv
 from sendwise.sources.features import FEATURE_COLUMNS
 
 
@@ -101,6 +102,11 @@ def feature_table(spark: SparkSession, tables: str) -> DataFrame:
     return prepare.feature_table(contact_log(spark, tables))
 
 
+def feature_table_from_csv(spark: SparkSession, path: str) -> DataFrame:
+    """As ``feature_table``, from a log that arrives as comma-separated text files below ``path``."""
+    return prepare.feature_table(read_contact_log_csv(spark, path, with_ids=True))
+
+
 def segment_fast_summary(spark: SparkSession, tables: str) -> DataFrame:
     """Clients, messages and total delay per x3 level and fast-responder flag."""
     return prepare.segment_summary(prepare.client_messages(contact_log(spark, tables)))

@@ -6,6 +6,7 @@ from sendwise.sources.contact_log import (
     read_contact_log,
     read_contact_log_csv,
     with_file_positions,
+    write_contact_log_csv,
 )
 from sendwise.sources.features import (
     FEATURE_COLUMNS,
@@ -21,6 +22,7 @@ __all__ = [
     "read_contact_log",
     "read_contact_log_csv",
     "with_file_positions",
+    "write_contact_log_csv",
     "FEATURE_COLUMNS",
     "FEATURE_SCHEMA",
     "read_feature_csv",
