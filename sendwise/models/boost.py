@@ -57,6 +57,10 @@ class AsymmetricBoostModel:
         self.learning_rate = learning_rate
         self.init = init
 
+    def after(self, rounds: int) -> AsymmetricBoostModel:
+        """The model as it was after its first ``rounds`` rounds."""
+        return AsymmetricBoostModel(self.trees[:rounds], self.features, self.learning_rate, self.init)
+
     def transform(self, df: DataFrame, pred_col: str = "pred") -> DataFrame:
         """Add ``pred``; rows with a null feature get null."""
         complete = F.lit(True)

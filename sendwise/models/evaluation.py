@@ -16,11 +16,15 @@ from sendwise.operators.ranking import ordered_positions
 SLACK = 15
 
 
+def wrapped_wait(pred: str, slack: float = SLACK) -> Column:
+    """Minutes from sending at ``pred``, less the slack, to the open; the next day's open if that has passed."""
+    d = F.col("open_min").cast("double") - (F.col(pred).cast("double") - F.lit(float(slack)))
+    return F.when(d < 0, d + 1440.0).otherwise(d)
+
+
 def client_wait(df: DataFrame, pred: str = "pred", slack: float = SLACK, by: tuple[str, ...] = ()) -> DataFrame:
     """One row per client (within ``by`` groups) with ``wait_min``, a double."""
-    d = F.col("open_min").cast("double") - (F.col(pred).cast("double") - F.lit(float(slack)))
-    wrapped = F.when(d < 0, d + 1440.0).otherwise(d)
-    return df.groupBy(*by, "client_id").agg(F.min(wrapped).alias("wait_min"))
+    return df.groupBy(*by, "client_id").agg(F.min(wrapped_wait(pred, slack)).alias("wait_min"))
 
 
 def waits_by_hour(open_min: Column, slack: int = 0) -> list[Column]:
