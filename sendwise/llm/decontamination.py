@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sendwise.llm.hashing import HashTable, bare_word_hashes, shingle_hashes, text_chunks
+from sendwise.llm.hashing import HashTable, bare_word_spans, shingle_hashes, span_hashes, text_chunks
 
 BLOCK = 32
 SHARD_CHARS = 16 << 20
@@ -32,7 +32,7 @@ def _shingles(words: np.ndarray, size: int) -> np.ndarray:
 class BenchmarkIndex:
     """An inverted index in blocks of items of like length, with the best share of each word in each block."""
 
-    items: list[tuple[object, np.ndarray, np.ndarray]]  # id, question words, answer words
+    items: list[tuple[object, np.ndarray, np.ndarray, int]]  # id, question words, answer words, bytes of the last answer word
     size: int = 5
     k1: float = 1.2
     b: float = 0.75
@@ -40,7 +40,7 @@ class BenchmarkIndex:
 
     def __post_init__(self) -> None:
         self.items.sort(key=lambda x: len(x[1]) + len(x[2]))
-        texts = [np.concatenate(x[1:]) for x in self.items]
+        texts = [np.concatenate(x[1:3]) for x in self.items]
         lengths = np.array([len(t) for t in texts])
         self.window = 2 * int(lengths.max())
         vocabulary, term = np.unique(np.concatenate(texts), return_inverse=True)
@@ -61,7 +61,7 @@ class BenchmarkIndex:
             shares = np.zeros((len(names) + 1, min(BLOCK, len(texts) - first)), np.float32)
             shares[local, item[own] - first] = share[own]
             self.blocks.append((first, names, shares, shares.max(axis=1)))
-        self.parts = [[(_shingles(p, min(self.size, len(p))), min(self.size, len(p))) for p in x[1:] if len(p)] for x in self.items]
+        self.parts = [[(_shingles(p, min(self.size, len(p))), min(self.size, len(p))) for p in x[1:3] if len(p)] for x in self.items]
 
     def search(self, words: np.ndarray, counts: np.ndarray, threshold: float) -> Iterator[tuple[int, int, int, int, float]]:
         """Text, first word, end word, item and share of all (passage, item) from ``threshold`` on."""
@@ -100,17 +100,23 @@ class BenchmarkIndex:
     def overlaps(self, passage: np.ndarray, item: int) -> tuple[float, float]:
         """Share of the question's and of the answer's shingles that stand in the passage; a missing part is 1."""
         found = [float(np.isin(own, _shingles(passage, size)).mean()) for own, size in self.parts[item]]
-        question, answer = (len(p) > 0 for p in self.items[item][1:])
+        question, answer = (len(p) > 0 for p in self.items[item][1:3])
         return (found[0] if question else 1.0), (found[-1] if answer else 1.0)
 
-    def holds_together(self, passage: np.ndarray, item: int, overlap: float) -> bool:
-        """Whether question and answer reach ``overlap`` as one text, if the answer is so short that one other word at its end fails it."""
-        shingles, _ = self.parts[item][-1]
-        if (len(shingles) - 1) / len(shingles) >= overlap:
+    def runs_on(self, passage: np.ndarray, data: np.ndarray, starts: np.ndarray, item: int, overlap: float) -> bool:
+        """Whether an answer too short to miss a word stands in the passage with text grown to its end.
+
+        ``starts`` are the places of the passage's words in ``data``.
+        """
+        (_, _, answer, size), (shingles, _) = self.items[item], self.parts[item][-1]
+        if not len(answer) or (len(shingles) - 1) / len(shingles) >= overlap or len(passage) < len(answer):
             return False
-        whole = np.concatenate(self.items[item][1:])
-        size = min(self.size, len(whole))
-        return float(np.isin(_shingles(whole, size), _shingles(passage, size)).mean()) >= overlap
+        places = len(passage) - len(answer) + 1
+        here = np.ones(places, bool)
+        for k, word in enumerate(answer[:-1]):
+            here &= passage[k : k + places] == word
+        last = starts[np.flatnonzero(here) + len(answer) - 1]
+        return bool((span_hashes(data, last, np.minimum(last + size, len(data))) == answer[-1]).any())
 
 
 def split_question_answer(benchmark: DataFrame) -> DataFrame:
@@ -125,8 +131,9 @@ def find_leaks(docs: DataFrame, items: DataFrame, retrieve: float = 0.5, overlap
 
     ``items`` has item_id, question and answer. All passages of every whole text are searched and all
     items from ``retrieve`` on (a share of the item's own BM25 score) are verified: ``overlap`` of the
-    ``size``-word shingles of question and answer must occur in the passage, each on its own or, if the
-    answer has only a few shingles, of both as one text. Items and documents that are null or empty match nothing. Items are indexed in shards of bounded size, each broadcast in turn.
+    ``size``-word shingles of question and answer must occur in the passage. Of an
+    answer with only a few shingles, the last word may have run into the text after it; all others must stand there.
+    Items and documents that are null or empty match nothing. Items are indexed in shards of bounded size, each broadcast in turn.
     """
     items = items.select("item_id", *(F.lower(F.coalesce(c, F.lit(""))).alias(c) for c in ("question", "answer")))
     chars = items.agg(F.sum(F.length("question") + F.length("answer"))).first()[0] or 0
@@ -144,12 +151,13 @@ def _search_shard(docs: DataFrame, items: DataFrame, retrieve: float, overlap: f
     rows = items.toPandas()
     parts = []
     for name in ("question", "answer"):
-        words = []
+        words, last = [], []
         for _, data, offsets in text_chunks(pa.array(rows[name], pa.string())):
-            hashes, counts = bare_word_hashes(data, offsets)
-            words += np.split(hashes, np.cumsum(counts)[:-1])
+            starts, ends, counts = bare_word_spans(data, offsets)
+            words += np.split(span_hashes(data, starts, ends), np.cumsum(counts)[:-1])
+            last += np.append(ends - starts, 0)[np.where(counts > 0, np.cumsum(counts) - 1, -1)].tolist()
         parts.append(words)
-    listed = [(i, q, a) for i, q, a in zip(rows.item_id, *parts, strict=True) if len(q) + len(a)]
+    listed = [(i, q, a, n) for i, q, a, n in zip(rows.item_id, *parts, last, strict=True) if len(q) + len(a)]
     if not listed:
         return docs.sparkSession.createDataFrame([], schema)
     shared = docs.sparkSession.sparkContext.broadcast(BenchmarkIndex(listed, size))
@@ -160,11 +168,12 @@ def _search_shard(docs: DataFrame, items: DataFrame, retrieve: float, overlap: f
         for batch in batches:
             best: dict[tuple[int, int], tuple[float, float, float]] = {}
             for first, data, offsets in text_chunks(batch.column(1)):
-                words, counts = bare_word_hashes(data, offsets)
+                starts, ends, counts = bare_word_spans(data, offsets)
+                words = span_hashes(data, starts, ends)
                 for text, start, end, item, score in index.search(words, counts, retrieve):
                     passage = words[start:end]
                     question, answer = index.overlaps(passage, item)
-                    if min(question, answer) >= overlap or index.holds_together(passage, item, overlap):
+                    if question >= overlap and (answer >= overlap or index.runs_on(passage, data, starts[start:end], item, overlap)):
                         key = (first + text, item)
                         best[key] = max(best.get(key, (0.0, 0.0, 0.0)), (score, question, answer))
             if best:

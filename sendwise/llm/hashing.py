@@ -127,15 +127,26 @@ def _in_marks(data: np.ndarray) -> np.ndarray:
     return out[: len(data)]
 
 
-def bare_word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """As ``word_hashes``, but without the marks around each word; a word of marks alone stays as it is."""
+def bare_word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """As ``word_spans``, but without the marks around each word; a word of marks alone stays as it is."""
     starts, ends, counts = word_spans(data, offsets)
     kept = ~_in_marks(data)
     before = np.concatenate([[0], np.cumsum(kept)])
     at, low, high = np.flatnonzero(kept), before[starts], before[ends]
     some = high > low
     starts[some], ends[some] = at[low[some]], at[high[some] - 1] + 1
-    return segment_hashes(data, starts, ends, _WORD_CODES), counts
+    return starts, ends, counts
+
+
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of byte ranges as of words: A-Z count as a-z."""
+    return segment_hashes(data, starts, ends, _WORD_CODES)
+
+
+def bare_word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """As ``word_hashes``, but for words without the marks around them."""
+    starts, ends, counts = bare_word_spans(data, offsets)
+    return span_hashes(data, starts, ends), counts
 
 
 def shingle_hashes(words: np.ndarray, counts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:

@@ -20,15 +20,16 @@ from pyspark.sql import functions as F
 
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
-NEVER_TEXT = {"head", "script", "style", "noscript", "template", "nav", "menu", "footer", "aside", "form", "button", "select", "textarea", "iframe", "svg", "canvas", "object", "dialog", "audio", "video"}
-SIDE_ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "form", "dialog", "alertdialog", "alert", "menu", "menubar"}
+NEVER_TEXT = {"head", "script", "style", "noscript", "template", "nav", "menu", "footer", "aside", "button", "select", "textarea", "iframe", "svg", "canvas", "object", "dialog", "audio", "video"}
+SIDE_ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "dialog", "alertdialog", "alert", "menu", "menubar"}
 # Words in class and id that name the parts around an article; "no-sidebar" and the like describe a layout.
 SIDE_NAMES = re.compile(
     r"(?<![a-z])(?<!no-)(?<!has-)(?<!with-)(ads?|advert\w*|sponsor\w*|promo\w*|cookies?|consent|gdpr|notice|newsletter|subscribe|popup|modal|sidebar"
-    r"|nav|navbar|navigation|menu|breadcrumbs?|footer|comments?|commentlist|disqus|respond|replies|share|sharing|social|related|widget)(?![a-z])"
+    r"|nav|navbar|navigation|menu|breadcrumbs?|footer|share|sharing|social|related)(?![a-z])"
 )
+COMMENT_NAMES = re.compile(r"(?<![a-z])(?<!no-)(?<!has-)(?<!with-)(comments?|commentlist|disqus|respond|replies)(?![a-z])")
 # Names of parts that lead elsewhere if they are mostly links.
-LINK_NAMES = re.compile(r"(?<![a-z])(pager|pagination|toc|tags?|taglist|recommend\w*|trending|popular|read-next|see-also|more-from|quick-?links)(?![a-z])")
+LINK_NAMES = re.compile(r"(?<![a-z])(widget|pager|pagination|toc|tags?|taglist|recommend\w*|trending|popular|read-next|see-also|more-from|quick-?links)(?![a-z])")
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}, "a": {"a"}}
 SCOPE = {"ul", "ol", "dl", "table", "tbody", "thead", "div", "section", "article", "body"}
 HEADINGS = {"h1", "h2", "h3"}
@@ -40,7 +41,7 @@ class _Page(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.tags, self.parents, self.side, self.inside = ["body"], [-1], [False], [False]
+        self.tags, self.parents, self.beside, self.inside = ["body"], [-1], [""], [False]
         self.leads_away = [False]
         self.open, self.unclosed = [0], Counter(["body"])
         self.block = 0
@@ -73,7 +74,7 @@ class _Page(HTMLParser):
             self.texts.append((parent, self.block, " "))
         self.tags.append(tag)
         self.parents.append(parent)
-        self.side.append(self.side[parent] or self._is_side(tag, dict(attrs), self.inside[parent]))
+        self.beside.append(self._beside(tag, dict(attrs), self.inside[parent]))
         self.leads_away.append(bool(LINK_NAMES.search(self._names(dict(attrs)))))
         self.inside.append(self.inside[parent] or tag in ("article", "main"))
         if tag not in VOID:
@@ -85,14 +86,38 @@ class _Page(HTMLParser):
         return f"{attrs.get('class') or ''} {attrs.get('id') or ''}".lower().replace("_", "-")
 
     @classmethod
-    def _is_side(cls, tag: str, attrs: dict[str, str | None], inside: bool) -> bool:
+    def _beside(cls, tag: str, attrs: dict[str, str | None], inside: bool) -> str:
+        """``never`` for parts that are no article whatever they hold, ``named`` for forms and parts that only their names give away."""
         if tag in NEVER_TEXT or "hidden" in attrs or attrs.get("aria-hidden") == "true":
-            return True
-        if tag == "header" or (attrs.get("role") or "").lower() in SIDE_ROLES:
-            return not inside or tag != "header"
+            return "never"
+        role = (attrs.get("role") or "").lower()
+        if tag == "header" or role in SIDE_ROLES:
+            return "never" if not inside or tag != "header" else ""
+        if tag == "form" or role == "form":
+            return "named"
         if tag == "main" or (tag == "article" and not inside):
-            return False
-        return bool(SIDE_NAMES.search(cls._names(attrs)))
+            return ""
+        names = cls._names(attrs)
+        return "never" if COMMENT_NAMES.search(names) else "named" if SIDE_NAMES.search(names) else ""
+
+    def sides(self) -> list[bool]:
+        """Which elements stand beside the article: not a named one around every marked article and most of the text outside links."""
+        never, linked = [self.beside[0] == "never"], [False]
+        for k in range(1, len(self.tags)):
+            never.append(never[self.parents[k]] or self.beside[k] == "never")
+            linked.append(linked[self.parents[k]] or self.tags[k] == "a")
+        plain, marked = [0] * len(self.tags), [int(t in ("article", "main")) for t in self.tags]
+        for node, _, text in self.texts:
+            if not never[node] and not linked[node]:
+                plain[node] += len("".join(text.split()))
+        for k in range(len(self.tags) - 1, 0, -1):
+            plain[self.parents[k]] += plain[k]
+            marked[self.parents[k]] += marked[k]
+        side = never[:1]
+        for k in range(1, len(self.tags)):
+            around = marked[k] == marked[0] and 2 * plain[k] > plain[0]
+            side.append(side[self.parents[k]] or never[k] or (self.beside[k] == "named" and not around))
+        return side
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
@@ -117,7 +142,7 @@ def main_text(html: str | None) -> str:
     page = _Page()
     page.feed(html or "")
     page.close()
-    tags, parents, side = page.tags, page.parents, page.side
+    tags, parents, side = page.tags, page.parents, page.sides()
     n = len(tags)
     chars, count, link_chars, links = [0] * n, [1] * n, [0] * n, [0] * n
     ends = list(range(1, n + 1))

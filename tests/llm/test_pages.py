@@ -26,6 +26,9 @@ LONG = "A sentence that is long enough to be the text of an article, and not a l
         (f"<main><div><p>{LONG}</p><p>{LONG}</p></div><article><h3><a href=a>Other</a></h3></article></main>", f"{LONG}\n{LONG}"),
         (f"<article><p>{LONG}</p><ul><li><a href=a>Source A</a><li><a href=b>Source B</a></ul><ul class=post-tags><li><a href=c>Tag</a></ul></article>", f"{LONG}\nSource A\nSource B"),
         (f"<article><p>{LONG}</p><table><tr><td><a href=a>Name</a></table><div class=related><a href=c>Other</a></div></article>", f"{LONG}\nName"),
+        (f"<form id=aspnetForm><div class=menu><a href=a>Home</a></div><div><h2>Title</h2><p>{LONG}</p><p>{LONG}</p></div></form>", f"Title\n{LONG}\n{LONG}"),
+        (f"<div class=elementor-widget-container><div class=ad-layout><p>{LONG}</p><p>{LONG}</p></div></div><div class=ad>{LONG}</div>", f"{LONG}\n{LONG}"),
+        (f"<article><p>{LONG}</p><div class=content-widget><p>{LONG}</p></div><div class=widget><a href=a>Other</a></div></article>", f"{LONG}\n{LONG}"),
         ("<div>" * 20_000 + LONG, LONG),
         ("</p></b><a>x", "x"),
     ],

@@ -71,6 +71,13 @@ def test_leaks_touched_by_other_text(spark, documents):
     assert found == {1: (1.0, 1.0), 2: (1.0, 1.0), 3: (1.0, 0.0), 5: (1.0, 1.0)}
 
 
+def test_a_question_without_its_short_answer_is_no_leak(spark, documents):
+    question, around = " ".join(_words(1, 25)), " ".join(_words(5, 400))
+    items = spark.createDataFrame([(7, question, "forty two"), (8, question, "seven")], "item_id long, question string, answer string")
+    docs = documents([(1, f"{around} {question} {around}"), (2, f"{around} {question} forty {around}"), (3, f"{question} forty two {around}"), (4, f"{question} seventh")])
+    assert sorted((r.doc_id, r.item_id) for r in find_leaks(docs, items).collect()) == [(3, 7), (4, 8)]
+
+
 def test_top_k_equals_brute_force(spark):
     draw = np.random.default_rng(3)
     vectors = [(i, [float(x) for x in v]) for i, v in enumerate(draw.normal(0, 0.2, (300, 16)))]
