@@ -263,3 +263,10 @@ def parallel_profile(spark: SparkSession, tables: str) -> DataFrame:
     first = ["open_hour", "client_id", "slot"]
     ranked = sort_rank(scaled, first + [c for c in sample.columns if c not in first])
     return ranked.select("rank", "client_id", "slot", "open_hour", "x1", "x2", "z_x1", "z_x2")
+
+
+def client_feature_density(spark: SparkSession, tables: str) -> DataFrame:
+    """Density curves of x1 and x2 for each x3 level over all clients of the log."""
+    from sendwise.operators.densities import grouped_densities
+
+    return grouped_densities(contact_log(spark, tables, with_ids=False), ["x1", "x2"], "x3")
