@@ -109,7 +109,7 @@ class Aligner:
     """Aligns batches of texts; what it knows of a stretch is kept until ``forget``."""
 
     def __init__(self, path_a: str, path_b: str):
-        self.a = encoder(path_a)
+        self.a = encoder(path_a, plain=True)
         tokens = {i: t for t, i in self.a.tokenizer.get_vocab().items()}
         self.of_a = Vocabulary([bytes(_BYTE_OF.get(c, 0) for c in tokens.get(i, "")) for i in range(max(tokens) + 1)], "|")
         self.b = sentencepiece.SentencePieceProcessor(model_file=path_b)

@@ -8,6 +8,7 @@ has met in a table of bounded size; only new pieces reach the tokenizer.
 from __future__ import annotations
 
 import json
+import re
 
 import numpy as np
 import tiktoken
@@ -20,10 +21,10 @@ MOST_IDS = 16 << 20
 LONG_PIECE = 2000
 
 
-def load_tokenizer(path: str) -> Tokenizer:
-    """The tokenizer of a ``tokenizers`` JSON file; names of special tokens in a text are ordinary text."""
+def load_tokenizer(path: str, plain: bool = False) -> Tokenizer:
+    """The tokenizer of a ``tokenizers`` JSON file; if ``plain``, names of special tokens in a text are ordinary text."""
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
+    tokenizer.encode_special_tokens = plain
     return tokenizer
 
 
@@ -75,9 +76,11 @@ def _piece_edges(data: np.ndarray) -> np.ndarray:
 class TextEncoder:
     """Encodes batches of texts to flat arrays of ids."""
 
-    def __init__(self, path: str):
-        self.tokenizer = load_tokenizer(path)
+    def __init__(self, path: str, plain: bool = False):
+        self.tokenizer = load_tokenizer(path, plain)
         self.quick = _byte_level(self.tokenizer)
+        added = self.tokenizer.get_added_tokens_decoder().values()
+        self.names = [t.content.encode() for t in added if not (plain and t.special)]
         self._forget()
 
     def _forget(self) -> None:
@@ -88,9 +91,9 @@ class TextEncoder:
         self.ids = np.zeros(1 << 20, np.uint32)
         self.entries = self.used = 0
 
-    def _learn(self, pieces: list[str]) -> np.ndarray:
-        """Encode new pieces; their entry numbers."""
-        if self.quick and max(map(len, pieces)) <= LONG_PIECE:
+    def _learn(self, pieces: list[str], named: bool) -> np.ndarray:
+        """Encode new pieces; their entry numbers. ``named`` says that some may hold the name of an added token."""
+        if self.quick and not named and max(map(len, pieces)) <= LONG_PIECE:
             found = [self.quick.encode_ordinary(x) for x in pieces]
         else:
             found = [x.ids for x in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
@@ -111,6 +114,10 @@ class TextEncoder:
     def _entries(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The entry of each piece in reading order, and the first piece of each text."""
         edge = _piece_edges(data) if self.quick else np.zeros(len(data) + 1, bool)
+        raw = data.tobytes()
+        named = [at.start() for name in self.names if name in raw for at in re.finditer(re.escape(name), raw)]
+        for text in set(np.searchsorted(offsets, named, side="right") - 1):
+            edge[offsets[text] : offsets[text + 1]] = False  # left whole to the tokenizer
         edge[offsets] = True
         edge[-1] = False
         starts = np.flatnonzero(edge)
@@ -121,8 +128,7 @@ class TextEncoder:
         missed = np.flatnonzero(entries < 0)
         if len(missed):
             _, first, back = np.unique(hashes[missed], return_index=True, return_inverse=True)
-            raw = data.tobytes()
-            new = self._learn([raw[starts[i] : ends[i]].decode("utf-8", "replace") for i in missed[first]])
+            new = self._learn([raw[starts[i] : ends[i]].decode("utf-8", "replace") for i in missed[first]], bool(named))
             entries[missed] = new[back]
             at = missed[first]
             self.slot_hash[slots[at]] = hashes[at]
@@ -154,11 +160,11 @@ class TextEncoder:
         return self.ids[at], sums[first[1:]] - sums[first[:-1]]
 
 
-_encoders: dict[str, TextEncoder] = {}
+_encoders: dict[tuple[str, bool], TextEncoder] = {}
 
 
-def encoder(path: str) -> TextEncoder:
-    """The encoder of this Python worker for a tokenizer file."""
-    if path not in _encoders:
-        _encoders[path] = TextEncoder(path)
-    return _encoders[path]
+def encoder(path: str, plain: bool = False) -> TextEncoder:
+    """The encoder of this Python worker for a tokenizer file; ``plain`` as in ``load_tokenizer``."""
+    if (path, plain) not in _encoders:
+        _encoders[path, plain] = TextEncoder(path, plain)
+    return _encoders[path, plain]

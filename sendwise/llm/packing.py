@@ -1,15 +1,16 @@
 """Pack documents into training sequences of a fixed number of tokens, with as few sequences as possible.
 
 Lengths are whole numbers up to the sequence length, so a packing is decided on the
-histogram of lengths, whatever the number of documents: a dominance reduction fixes
-pairs that fill a sequence exactly (no other content for such a sequence can be
-better), and best fit, longest first, places the rest. Documents then take their
-places by their rank within their length.
+histogram of lengths, whatever the number of documents: the dominance reduction of
+Martello and Toth fixes sequences that some best packing is sure to hold, and best
+fit, longest first, places the rest. Documents then take their places by their rank
+within their length.
 """
 
 from __future__ import annotations
 
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -58,6 +59,53 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id:
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(cut, PIECES)
 
 
+def dominating_partners(length: int, left: np.ndarray, capacity: int) -> list[int] | None:
+    """What to put beside a piece of ``length`` so that no other choice can save a sequence; None if that is open.
+
+    ``left`` counts the pieces of each length, this one included. A choice dominates another if its
+    pieces could take the places of the other's: each of them is at least as long as those it replaces.
+    """
+    room = capacity - length
+    copies = np.minimum(left[: room + 1], 3)  # no choice judged here holds more pieces
+    if length <= room:
+        copies[length] = min(left[length] - 1, 3)
+    fits = np.repeat(np.arange(room + 1), copies)
+    if not len(fits):
+        return []
+    longest = int(fits[-1])
+    if longest == room or fits[:2].sum() > room or len(fits) == 1:
+        return [longest]
+    if len(fits) > 2 and fits[:3].sum() <= room:
+        return None
+    # At most two fit: the longest alone, or with the longest that fits beside it, may dominate every pair.
+    beside = np.minimum(np.searchsorted(fits, room - fits, side="right"), np.arange(len(fits))) - 1
+    paired = beside >= 0
+    if longest >= (fits[paired] + fits[beside[paired]]).max():
+        return [longest]
+    if not paired[-1]:
+        return None
+    second = int(fits[beside[-1]])
+    longer = fits[fits > second][:2]
+    return [longest, second] if len(longer) < 2 or longer.sum() > room else None
+
+
+def fix_sequences(left: np.ndarray, capacity: int) -> Iterator[tuple[Counter[int], int]]:
+    """Contents (length: pieces) of sequences that a best packing holds, and their number; takes the pieces off ``left``.
+
+    What dominates still does so when pieces are gone, so equal sequences are fixed at once.
+    """
+    for length in range(capacity, 0, -1):
+        while left[length]:
+            partners = dominating_partners(length, left, capacity)
+            if partners is None:
+                break
+            content = Counter([length, *partners])
+            times = min(int(left[n]) // k for n, k in content.items())
+            for n, k in content.items():
+                left[n] -= k * times
+            yield content, times
+
+
 def plan_sequences(lengths: dict[int, int], capacity: int) -> tuple[np.ndarray, int]:
     """Places for ``lengths`` (length: number of pieces), and the number of sequences.
 
@@ -65,8 +113,9 @@ def plan_sequences(lengths: dict[int, int], capacity: int) -> tuple[np.ndarray,
     rank, fill ``copies`` places a sequence from that sequence and offset on. The work depends
     on the number of different lengths alone.
     """
-    left = {n: c for n, c in lengths.items() if c > 0}
-    taken = dict.fromkeys(left, 0)
+    left = np.zeros(capacity + 1, np.int64)
+    left[list(lengths)] = list(lengths.values())
+    taken = dict.fromkeys(lengths, 0)
     places: list[tuple[int, int, int, int, int]] = []
     sequences = 0
 
@@ -75,25 +124,16 @@ def plan_sequences(lengths: dict[int, int], capacity: int) -> tuple[np.ndarray,
         taken[length] += count
         left[length] -= count
 
-    # Dominance: what fits beside a long piece never exceeds an exact complement, so the two stay together.
-    for long in sorted(left, reverse=True):
-        short = capacity - long
-        if short == 0:
-            count = left[long]
-            put(long, count, sequences, 0, 1)
-            sequences += count
-        elif 0 < short <= long and left.get(short):
-            count = left[long] // 2 if short == long else min(left[long], left[short])
-            if count and short == long:
-                put(long, 2 * count, sequences, 0, 2)
-            elif count:
-                put(long, count, sequences, 0, 1)
-                put(short, count, sequences, long, 1)
-            sequences += count
+    for content, times in fix_sequences(left.copy(), capacity):
+        offset = 0
+        for length, copies in content.items():
+            put(length, copies * times, sequences, offset, copies)
+            offset += copies * length
+        sequences += times
 
     # Best fit: groups of equally filled sequences, by room left.
     room: list[list[tuple[int, int]]] = [[] for _ in range(capacity + 1)]
-    for length in sorted((n for n, c in left.items() if c), reverse=True):
+    for length in np.flatnonzero(left)[::-1].tolist():
         free = length
         while left[length]:
             while free <= capacity and not room[free]:

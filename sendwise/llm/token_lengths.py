@@ -33,11 +33,11 @@ def context_limits(histogram: DataFrame) -> DataFrame:
     Columns: n_tokens (the limit), n_docs (of just this length), docs_longer, docs_share (of documents
     that fit, so the row where it first reaches q is the q-quantile of lengths), kept_tokens (sum of
     min(length, limit)) and total_tokens. Between two rows, kept_tokens grows by docs_longer a token.
-    An empty table gives no rows. Sums run within blocks of lengths and over the few block totals, so
+    An empty table gives no rows. The histogram is written once, as it is needed twice. Sums run within blocks of lengths and over the few block totals, so
     no task sorts the whole histogram.
     """
     block = F.floor(F.col("n_tokens") / BLOCK)
-    rows = histogram.select("n_tokens", "n_docs", block.alias("_block"))
+    rows = histogram.select("n_tokens", "n_docs", block.alias("_block")).checkpoint()
     tokens = F.sum(F.col("n_tokens") * F.col("n_docs"))
     blocks = rows.groupBy("_block").agg(F.sum("n_docs").alias("_docs"), tokens.alias("_tokens"))
     above, everything = Window.orderBy(F.desc("_block")).rowsBetween(Window.unboundedPreceding, -1), Window.partitionBy()
