@@ -22,7 +22,7 @@ from sendwise.operators import distributions as D
 from sendwise.operators import labels as L
 from sendwise.operators.ranking import number_copies
 from sendwise.plans.tables import features_test, features_train, new_clients
-from sendwise.session import deal_rows, scratch_path
+from sendwise.session import complete_table, deal_rows, scratch_path
 from sendwise.sources.features import write_feature_csv
 
 BOOST_FEATURES = ("x2", "p_fast")
@@ -227,13 +227,6 @@ def train_and_compare_send_time_models(spark: SparkSession, tables: str) -> Data
     return compare_send_time_models(features_train(spark, tables), features_test(spark, tables))
 
 
-def _complete_table(spark: SparkSession, folder: str) -> str | None:
-    """The first completely written table below ``folder``, if any."""
-    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/*/_SUCCESS")
-    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
-    return min((str(f.getPath().getParent()) for f in found or []), default=None)
-
-
 def send_time_end_to_end(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Prepare and split the log, write both feature tables, read them back, compare models.
 
@@ -245,7 +238,7 @@ def send_time_end_to_end(spark: SparkSession, tables: str, output: str | None =
     from sendwise.plans.tables import contact_log
 
     base = output or scratch_path(spark, "end-to-end")
-    paths = {name: _complete_table(spark, f"{base}/features_{name}") for name in ("train", "test")}
+    paths = {name: complete_table(spark, f"{base}/features_{name}") for name in ("train", "test")}
     missing = [name for name, path in paths.items() if path is None]
     if missing:
         tagged = feature_splits(contact_log(spark, tables))

@@ -35,6 +35,13 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/sendwise-{name}-{uuid.uuid4().hex}"
 
 
+def complete_table(spark: SparkSession, folder: str) -> str | None:
+    """The first completely written table below ``folder``, if any."""
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/*/_SUCCESS")
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+    return min((str(f.getPath().getParent()) for f in found or []), default=None)
+
+
 def deal_rows(df: DataFrame) -> DataFrame:
     """Deal rows by content over the session's number of shuffle partitions, each in a fixed order.
 

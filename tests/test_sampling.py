@@ -8,6 +8,7 @@ from sendwise.models import forest
 from sendwise.operators import distributions
 from sendwise.plans import modelling
 from sendwise.plans.analysis import daytime_sample
+from sendwise.session import complete_table
 from sendwise.sources.features import FEATURE_COLUMNS, read_features
 
 
@@ -38,7 +39,7 @@ def test_restart_with_one_table_written(spark, sf001, scratch, monkeypatch):
     monkeypatch.setattr(modelling, "compare_send_time_models", lambda train, test: train.unionByName(test))
     whole = modelling.send_time_end_to_end(spark, sf001, f"{scratch}/out")
     before = whole.toPandas()
-    table = modelling._complete_table(spark, f"{scratch}/out/features_test").removeprefix("file:")
+    table = complete_table(spark, f"{scratch}/out/features_test").removeprefix("file:")
     os.remove(f"{table}/_SUCCESS")  # as if the run had stopped while it wrote this table
     after = modelling.send_time_end_to_end(spark, sf001, f"{scratch}/out").toPandas()
     keys = ["client_id", "slot", "open_min"]
