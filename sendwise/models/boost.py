@@ -4,15 +4,14 @@ The loss per row is ``w * (y - f)^2`` with ``w = penalty`` where the
 prediction ``f`` exceeds the label (sending after the open) and 1 otherwise.
 Its gradient is ``-2 w r`` and curvature ``2 w`` with ``r = y - f``, so each
 Newton step is a weighted least-squares fit of ``r`` with weights ``w``:
-every round fits a ``DecisionTreeRegressor`` with ``weightCol`` on the
-current residuals (leaves equal ``sum(w r) / sum(w)``) and adds
-``learning_rate`` times its output. The minimiser of this loss is a low
-expectile of the open time, so predictions lean early.
-
-Rounds run as distributed tree fits driven from the driver; the working set
-(features, label, current score) is persisted, and
-its lineage is cut with a reliable checkpoint every ``checkpoint_interval``
-rounds.
+every round grows a regression tree on the current residuals (leaves equal
+``sum(w r) / sum(w)``) and adds ``learning_rate`` times its output. The
+minimiser of this loss is a low expectile of the open time, so predictions
+lean early.
+
+Rows are counted once per combination of feature bins and label. Each round
+sums these counts per cell (a combination of bins, so at most ``max_bins`` to
+the power of the number of features), and its tree is grown on these sums.
 """
 
 from __future__ import annotations
@@ -20,12 +19,12 @@ from __future__ import annotations
 import json
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark import StorageLevel
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sendwise.models.binned import add_bins, bin_names, split_points
 from sendwise.session import ensure_checkpoint_dir
 
 PENALTY = 100.0
@@ -48,10 +47,39 @@ def asymmetric_gradients(df: DataFrame, label: str, pred: Column | float, penalt
     )
 
 
+class Tree:
+    """A regression tree. Node 1 is the root, node n has the children 2n and 2n + 1.
+
+    ``splits`` gives the feature and the threshold of each inner node, ``values`` the output of each leaf.
+    """
+
+    def __init__(self, splits: dict[int, tuple[int, float]], values: dict[int, float]):
+        self.splits = splits
+        self.values = values
+
+    def output(self, features: Sequence[str]) -> Column:
+        return _descend(self.splits, self.values, features, "<")
+
+
+def _descend(splits: dict[int, tuple[int, float]], values: dict[int, float], columns: Sequence[str], below: str) -> Column:
+    """The value of the leaf that a row falls into; it goes left where its column is ``below`` the threshold.
+
+    One SQL text, as a tree has far too many nodes to build from single columns quickly.
+    """
+
+    def sql(node: int) -> str:
+        if node not in splits:
+            return f"{values[node]!r}D"
+        i, cut = splits[node]
+        return f"IF(`{columns[i]}` {below} {float(cut)!r}D, {sql(2 * node)}, {sql(2 * node + 1)})"
+
+    return F.expr(sql(1))
+
+
 class AsymmetricBoostModel:
     """A fitted ensemble: ``init + learning_rate * sum(tree_i(x))``."""
 
-    def __init__(self, trees: list[DecisionTreeRegressionModel], features: Sequence[str], learning_rate: float, init: float):
+    def __init__(self, trees: list[Tree], features: Sequence[str], learning_rate: float, init: float):
         self.trees = trees
         self.features = list(features)
         self.learning_rate = learning_rate
@@ -66,31 +94,22 @@ class AsymmetricBoostModel:
         complete = F.lit(True)
         for f in self.features:
             complete = complete & F.col(f).isNotNull()
-        assembled = VectorAssembler(inputCols=self.features, outputCol="_boost_features", handleInvalid="keep").transform(df)
-        out = assembled
-        names = []
-        for i, tree in enumerate(self.trees):
-            name = f"_tree{i}"
-            out = tree.copy().setFeaturesCol("_boost_features").setPredictionCol(name).transform(out)
-            names.append(name)
         total = F.lit(float(self.init))
-        for name in names:
-            total = total + F.lit(float(self.learning_rate)) * F.col(name)
-        return out.withColumn(pred_col, F.when(complete, total)).drop("_boost_features", *names)
+        for tree in self.trees:
+            total = total + F.lit(float(self.learning_rate)) * tree.output(self.features)
+        return df.withColumn(pred_col, F.when(complete, total))
 
     def save(self, path: str) -> None:
         spark = SparkSession.getActiveSession()
-        meta = {"features": self.features, "learning_rate": self.learning_rate, "init": self.init, "rounds": len(self.trees)}
-        spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1).write.mode("overwrite").json(f"{path}/meta")
-        for i, tree in enumerate(self.trees):
-            tree.write().overwrite().save(f"{path}/tree_{i}")
+        trees = [{"splits": list(t.splits.items()), "values": list(t.values.items())} for t in self.trees]
+        model = {"features": self.features, "learning_rate": self.learning_rate, "init": self.init, "trees": trees}
+        spark.createDataFrame([(json.dumps(model),)], "model string").coalesce(1).write.mode("overwrite").json(path)
 
     @classmethod
     def load(cls, path: str) -> AsymmetricBoostModel:
-        spark = SparkSession.getActiveSession()
-        meta = json.loads(spark.read.json(f"{path}/meta").first()["meta"])
-        trees = [DecisionTreeRegressionModel.load(f"{path}/tree_{i}") for i in range(meta["rounds"])]
-        return cls(trees, meta["features"], meta["learning_rate"], meta["init"])
+        model = json.loads(SparkSession.getActiveSession().read.json(path).first()["model"])
+        trees = [Tree({n: tuple(s) for n, s in t["splits"]}, dict(t["values"])) for t in model["trees"]]
+        return cls(trees, model["features"], model["learning_rate"], model["init"])
 
 
 class AsymmetricBoost:
@@ -128,39 +147,62 @@ class AsymmetricBoost:
 
     def fit(self, df: DataFrame) -> AsymmetricBoostModel:
         ensure_checkpoint_dir(df.sparkSession)
-        assembled = VectorAssembler(inputCols=self.features, outputCol="_boost_features").transform(
-            df.select(*self.features, F.col(self.label).cast("double").alias("_y"))
-        )
-        work = assembled.select("_boost_features", "_y", F.lit(float(self.init)).alias("_f"))
-        work = work.persist(StorageLevel.MEMORY_AND_DISK)
-        trees: list[DecisionTreeRegressionModel] = []
+        bins = bin_names(self.features)
+        rows = df.select(*self.features, F.col(self.label).cast("double").alias("_y"))
+        points = split_points(rows, self.features, "_y", self.max_bins, self.seed)
+        counts = add_bins(rows, self.features, points).groupBy(*bins, "_y").agg(F.count(F.lit(1)).alias("_n"))
+        work = counts.withColumn("_f", F.lit(float(self.init))).persist(StorageLevel.MEMORY_AND_DISK)
+        trees: list[Tree] = []
+        previous = None
         for r in range(self.rounds):
-            step = work.select(
-                "_boost_features",
-                "_y",
-                "_f",
-                (F.col("_y") - F.col("_f")).alias("_r"),
-                asymmetric_weight(F.col("_y"), F.col("_f"), self.penalty).alias("_w"),
-            )
-            tree = DecisionTreeRegressor(
-                featuresCol="_boost_features",
-                labelCol="_r",
-                weightCol="_w",
-                maxDepth=self.max_depth,
-                minInstancesPerNode=self.min_rows_per_leaf,
-                maxBins=self.max_bins,
-                seed=self.seed + r,
-            ).fit(step)
-            trees.append(tree)
-            scored = tree.setPredictionCol("_t").transform(work)
-            nxt = scored.select(
-                "_boost_features", "_y", (F.col("_f") + F.lit(float(self.learning_rate)) * F.col("_t")).alias("_f")
-            )
-            if self.checkpoint_interval and (r + 1) % self.checkpoint_interval == 0:
+            weight = F.col("_n") * asymmetric_weight(F.col("_y"), F.col("_f"), self.penalty)
+            residual = F.col("_y") - F.col("_f")
+            sums = [F.sum("_n").alias("n"), F.sum(weight).alias("w"), F.sum(weight * residual).alias("s")]
+            cells = work.groupBy(*bins).agg(*sums).toPandas()
+            if previous is not None:
+                previous.unpersist()
+            cuts, values = self._grow(cells[bins].to_numpy(), cells[["n", "w", "s"]].to_numpy(float))
+            trees.append(Tree({n: (i, points[i][b]) for n, (i, b) in cuts.items()}, values))
+            step = _descend(cuts, values, bins, "<=")
+            nxt = work.withColumn("_f", F.col("_f") + F.lit(float(self.learning_rate)) * step)
+            if self.checkpoint_interval and (r + 1) % self.checkpoint_interval == 0 and r + 1 < self.rounds:
                 nxt = nxt.checkpoint(eager=True)
-            nxt = nxt.persist(StorageLevel.MEMORY_AND_DISK)
-            nxt.count()
-            work.unpersist()
-            work = nxt
-        work.unpersist()
+            previous, work = work, nxt.persist(StorageLevel.MEMORY_AND_DISK)
+        for rest in (previous, work):
+            if rest is not None:
+                rest.unpersist()
         return AsymmetricBoostModel(trees, self.features, self.learning_rate, self.init)
+
+    def _grow(self, bins: np.ndarray, sums: np.ndarray) -> tuple[dict[int, tuple[int, int]], dict[int, float]]:
+        """One tree on the sums per cell (rows, weight, weighted residual).
+
+        Gives the feature and last bin to the left of each inner node, and the mean residual of each leaf.
+        """
+        cuts: dict[int, tuple[int, int]] = {}
+        values: dict[int, float] = {}
+        node = np.ones(len(bins), np.int64)
+        for n in range(1, 2 ** (self.max_depth + 1)):
+            here = np.flatnonzero(node == n)
+            if not len(here):
+                continue
+            cut = self._best_cut(bins[here], sums[here]) if n < 2**self.max_depth else None
+            if cut:
+                cuts[n] = cut
+                node[here] = 2 * n + (bins[here, cut[0]] > cut[1])
+            else:
+                values[n] = float(sums[here, 2].sum() / sums[here, 1].sum())
+        return cuts, values or {1: 0.0}
+
+    def _best_cut(self, bins: np.ndarray, sums: np.ndarray) -> tuple[int, int] | None:
+        """The feature and bin after which to cut a node for the largest drop of the weighted squared error, if any."""
+        best, cut = 0.0, None
+        for i in range(bins.shape[1]):
+            n, w, s = (np.bincount(bins[:, i], x).cumsum() for x in sums.T)
+            at = np.flatnonzero((n >= self.min_rows_per_leaf) & (n[-1] - n >= self.min_rows_per_leaf))
+            if not len(at):
+                continue
+            whole = s[-1] ** 2 / w[-1]
+            gain = s[at] ** 2 / w[at] + (s[-1] - s[at]) ** 2 / (w[-1] - w[at]) - whole
+            if gain.max() > max(best, 1e-12 * whole):
+                best, cut = gain.max(), (i, int(at[gain.argmax()]))
+        return cut

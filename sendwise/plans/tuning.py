@@ -16,7 +16,7 @@ from sendwise.models.boost import AsymmetricBoostModel
 from sendwise.operators.ranking import hash_rank
 from sendwise.plans.modelling import fit_boost
 from sendwise.plans.tables import features_test, features_train
-from sendwise.session import deal_rows, scratch_path
+from sendwise.session import scratch_path
 
 RESULT = "penalty int, rounds int, cv_mae double, is_best int, test_mae double"
 
@@ -41,10 +41,10 @@ def cross_validate(rows: DataFrame, penalties: Sequence[int], rounds: Sequence[i
     of few rounds is the beginning of a longer one, so each fold and penalty is fitted once. Folds are
     fitted ``parallelism`` at a time.
     """
-    dealt = deal_rows(client_folds(rows, folds)).persist(StorageLevel.MEMORY_AND_DISK)
+    folded = client_folds(rows, folds).persist(StorageLevel.MEMORY_AND_DISK)
 
     def validate(fold: int) -> tuple[int, dict[tuple[int, int], float]]:
-        known, held = dealt.where(F.col("fold") != fold), dealt.where(F.col("fold") == fold)
+        known, held = folded.where(F.col("fold") != fold), folded.where(F.col("fold") == fold)
         fast = fast_model.fit_fast_model(known)
         known, held = fast_model.add_fast_scores(known, fast), fast_model.add_fast_scores(held, fast)
         names = {(p, r): f"pred_{p}_{r}" for p, r in product(penalties, rounds)}
@@ -57,7 +57,7 @@ def cross_validate(rows: DataFrame, penalties: Sequence[int], rounds: Sequence[i
 
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
         results = list(pool.map(inheritable_thread_target(rows.sparkSession)(validate), range(folds)))
-    dealt.unpersist()
+    folded.unpersist()
     totals: dict[tuple[int, int], float] = defaultdict(float)
     for _, waits in results:
         for candidate, wait in waits.items():
@@ -79,7 +79,7 @@ def tune_boost_model(
     path = model_path or scratch_path(spark, "tuned-boost")
     fast = fast_model.fit_fast_model(train)
     fast.write().save(f"{path}/fast_model")
-    fit_boost(fast_model.add_fast_scores(deal_rows(train), fast), penalty=float(best[0]), rounds=best[1]).save(f"{path}/boost")
+    fit_boost(fast_model.add_fast_scores(train, fast), penalty=float(best[0]), rounds=best[1]).save(f"{path}/boost")
     test = AsymmetricBoostModel.load(f"{path}/boost").transform(fast_model.add_fast_scores(features_test(spark, tables), fast))
     clients, (total,) = _total_waits(test, ["pred"])
     test_mae = total / clients if clients else None
