@@ -4,35 +4,33 @@ morning/afternoon block classifier, plus out-of-bag accuracy for the latter.
 Forests use 100 trees, one candidate feature per split and a 10% bootstrap
 sample per tree. "No split of nodes under 100 rows" is expressed as at least
 50 rows per child, which guarantees that every split node had 100 rows.
+
+Trees grow on sums per cell (a combination of feature bins), each in a task of
+its own. The number of cells is bounded by the bins, not by the rows, so a
+larger table costs one more scan of its rows and little else.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
-
-from pyspark import StorageLevel
-from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import DataFrame
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sendwise.functions.clock import BLOCK_EDGES
 from sendwise.functions.keyed_random import keyed_poisson
+from sendwise.models.binned import add_bins, bin_names, split_points
 from sendwise.models.evaluation import SLACK
+from sendwise.session import ensure_checkpoint_dir
 
 FOREST_FEATURES = ("x1", "x2", "x3", "p_fast")
 TREES = 100
 BAG_FRACTION = 0.1
 MIN_CHILD_ROWS = 50
 MAX_DEPTH = 12
-# Memory for node statistics per pass over the data: more nodes grow per pass,
-# so deep forests need fewer passes.
-MEMORY_MB = 1024
-# Trees scored per pass when computing out-of-bag votes.
-SCORE_GROUP = 10
+MAX_BINS = 64
 
 
 def block_send_minutes(edges: Sequence[int] = BLOCK_EDGES, slack: int = SLACK) -> tuple[int, int]:
@@ -40,8 +38,80 @@ def block_send_minutes(edges: Sequence[int] = BLOCK_EDGES, slack: int = SLACK) -
     return edges[0] * 60 + slack, edges[1] * 60 + slack
 
 
-def _assemble(df: DataFrame, features: Sequence[str]) -> DataFrame:
-    return VectorAssembler(inputCols=list(features), outputCol="_forest_features", handleInvalid="keep").transform(df)
+def _bagged_rows(binned: DataFrame, bins: Sequence[str], trees: int, fraction: float, seed: int) -> DataFrame:
+    """Every row as its bins, ``_label`` and ``_bag``: the trees that drew it, once for each time.
+
+    A row is drawn Poisson(``trees * fraction``) times, each time for any tree, which gives each tree
+    Poisson(``fraction``) copies of it. Equal rows are numbered, so each has draws of its own. All
+    rows of a cell are in one partition.
+    """
+    partitions = int(binned.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = binned.groupBy(*bins, "_label").agg(F.count(F.lit(1)).alias("_n")).repartition(partitions, *bins)
+    copies = counts.select(*bins, "_label", F.explode(F.sequence(F.lit(1), F.col("_n").cast("int"))).alias("_copy"))
+    keyed = copies.withColumn("_key", F.xxhash64(F.lit(seed), *bins, "_label", "_copy"))
+    mean = trees * fraction
+    times = keyed.withColumn("_times", keyed_poisson(seed, "bag", mean, "_key", max_k=int(mean + 10 * mean**0.5 + 12)))
+    drawn = F.transform(F.sequence(F.lit(1), "_times"), lambda k: F.pmod(F.xxhash64("_key", k), F.lit(trees)).cast("int"))
+    bag = F.when(F.col("_times") > 0, drawn).otherwise(F.array().cast("array<int>"))
+    return times.select(*bins, "_label", bag.alias("_bag"))
+
+
+def _leaf_means(bins: np.ndarray, weight: np.ndarray, total: np.ndarray, max_depth: int, draws: np.random.Generator) -> np.ndarray:
+    """Grow one tree on the number of rows and summed labels per cell; the mean label of the leaf that each cell falls into."""
+    node = np.zeros(len(bins), np.int64)  # within the level; -1 below a leaf
+    mean = np.full(len(bins), total.sum() / max(1, weight.sum()))
+    width = int(bins.max()) + 1
+    for depth in range(max_depth):
+        candidate = draws.integers(bins.shape[1], size=2**depth)
+        open_ = np.flatnonzero(node >= 0)
+        at = node[open_]
+        value = bins[open_, candidate[at]]
+        w, s = (np.bincount(at * width + value, x[open_], 2**depth * width).reshape(-1, width).cumsum(axis=1) for x in (weight, total))
+        all_w, all_s = w[:, -1:], s[:, -1:]
+        fits = (w >= MIN_CHILD_ROWS) & (all_w - w >= MIN_CHILD_ROWS)
+        lower, upper, whole = (x**2 / np.maximum(y, 1) for x, y in ((s, w), (all_s - s, all_w - w), (all_s, all_w)))
+        gain = np.where(fits & (lower + upper > whole * (1 + 1e-12)), lower + upper - whole, 0)
+        cut = np.where(gain.max(axis=1) > 0, gain.argmax(axis=1), -1)
+        split = cut[at] >= 0
+        right = value > cut[at]
+        row = (at, cut[at])
+        mean[open_[split]] = np.where(right, (all_s[at, 0] - s[row]) / np.maximum(all_w[at, 0] - w[row], 1), s[row] / np.maximum(w[row], 1))[split]
+        node[open_] = np.where(split, 2 * at + right, -1)
+    return mean
+
+
+def _tree_means(bagged: DataFrame, asked: DataFrame, bins: Sequence[str], trees: int, max_depth: int, seed: int) -> DataFrame:
+    """Grow the trees on ``bagged`` rows; for each cell in ``asked`` the mean label of its leaf in every tree, ``_means``.
+
+    The cells asked for go down each tree along with its sums, with no weight of their own.
+    """
+    drawn = bagged.select(*bins, "_label", F.explode("_bag").alias("_tree"))
+    sums = drawn.groupBy(*bins, "_tree").agg(F.count(F.lit(1)).cast("double").alias("_w"), F.sum("_label").alias("_s"))
+    every = asked.select(*bins, F.explode(F.sequence(F.lit(0), F.lit(trees - 1))).alias("_tree"), F.lit(0.0).alias("_w"), F.lit(0.0).alias("_s"))
+
+    def grow(cells: pa.Table) -> pa.Table:
+        values = np.column_stack([cells[b].to_numpy() for b in bins])
+        weight, tree = cells["_w"].to_numpy(), cells["_tree"][0].as_py()
+        mean = _leaf_means(values, weight, cells["_s"].to_numpy(), max_depth, np.random.default_rng((seed, tree)))
+        return cells.select([*bins, "_tree"]).append_column("_mean", pa.array(mean)).filter(pa.array(weight == 0))
+
+    schema = ", ".join(f"{c} int" for c in (*bins, "_tree")) + ", _mean double"
+    means = sums.union(every).groupBy("_tree").applyInArrow(grow, schema)
+    by_cell = means.groupBy(*bins).agg(F.sort_array(F.collect_list(F.struct("_tree", "_mean"))).alias("_means"))
+    ensure_checkpoint_dir(bagged.sparkSession)
+    return by_cell.select(*bins, F.col("_means._mean").alias("_means")).checkpoint()
+
+
+def _mean_of_trees(train: DataFrame, test: DataFrame, label: Column, features: Sequence[str], trees: int, max_depth: int, seed: int) -> DataFrame:
+    """Fit a forest to ``label`` on ``train``; add ``pred``, the mean of its trees, to every row of ``test``."""
+    bins = bin_names(features)
+    rows = train.select(*features, label.cast("double").alias("_label"))
+    points = split_points(rows, features, "_label", MAX_BINS, seed)
+    asked = add_bins(test, features, points)
+    bagged = _bagged_rows(add_bins(rows, features, points), bins, trees, BAG_FRACTION, seed)
+    means = _tree_means(bagged, asked.select(*bins).distinct(), bins, trees, max_depth, seed)
+    mean = F.aggregate("_means", F.lit(0.0), lambda a, x: a + x) / F.size("_means")
+    return asked.join(means.select(*bins, mean.alias("pred")), bins, "left").drop(*bins)
 
 
 def forest_send_time(
@@ -53,23 +123,7 @@ def forest_send_time(
     seed: int = 33,
 ) -> DataFrame:
     """Fit the regression forest on ``train``; add ``pred`` (mean of trees) to ``test``."""
-    rf = RandomForestRegressor(
-        featuresCol="_forest_features",
-        labelCol="open_min",
-        numTrees=trees,
-        featureSubsetStrategy="1",
-        subsamplingRate=BAG_FRACTION,
-        bootstrap=True,
-        minInstancesPerNode=MIN_CHILD_ROWS,
-        maxDepth=max_depth,
-        maxBins=64,
-        maxMemoryInMB=MEMORY_MB,
-        cacheNodeIds=True,
-        seed=seed,
-    )
-    fit_rows = _assemble(train, features).select("_forest_features", F.col("open_min").cast("double").alias("open_min"))
-    model = rf.fit(fit_rows)
-    return model.setPredictionCol("pred").transform(_assemble(test, features)).drop("_forest_features")
+    return _mean_of_trees(train, test, F.col("open_min"), features, trees, max_depth, seed)
 
 
 def forest_block_send_time(
@@ -80,100 +134,36 @@ def forest_block_send_time(
     max_depth: int = MAX_DEPTH,
     seed: int = 33,
 ) -> DataFrame:
-    """Classify block 1 against block 2 on daytime rows; send at 435 or 795."""
+    """Classify block 1 against block 2 on daytime rows; send at 435 or 795.
+
+    With two classes the Gini impurity is twice the variance of a 0/1 label, so the trees are those of a regression.
+    """
     morning, afternoon = block_send_minutes()
-    day = train.where(F.col("open_block").isin(1, 2)).withColumn("_label", (F.col("open_block") - 1).cast("double"))
-    rf = RandomForestClassifier(
-        featuresCol="_forest_features",
-        labelCol="_label",
-        numTrees=trees,
-        featureSubsetStrategy="1",
-        subsamplingRate=BAG_FRACTION,
-        bootstrap=True,
-        minInstancesPerNode=MIN_CHILD_ROWS,
-        maxDepth=max_depth,
-        maxBins=64,
-        maxMemoryInMB=MEMORY_MB,
-        cacheNodeIds=True,
-        seed=seed,
-    )
-    model = rf.fit(_assemble(day, features).select("_forest_features", "_label"))
-    scored = model.transform(_assemble(test, features))
-    pred = F.when(F.col("prediction") == 0, F.lit(float(morning))).otherwise(F.lit(float(afternoon)))
-    return scored.withColumn("pred", pred).drop("_forest_features", "rawPrediction", "probability", "prediction")
+    day = train.where(F.col("open_block").isin(1, 2))
+    scored = _mean_of_trees(day, test, F.col("open_block") - 1, features, trees, max_depth, seed)
+    return scored.withColumn("pred", F.when(F.col("pred") > 0.5, F.lit(float(afternoon))).otherwise(F.lit(float(morning))))
 
 
 def oob_accuracy(
     day: DataFrame,
-    row_key: Sequence[str],
     features: Sequence[str] = FOREST_FEATURES,
     trees: int = TREES,
     fraction: float = BAG_FRACTION,
     max_depth: int = MAX_DEPTH,
     seed: int = 33,
-    parallelism: int = 16,
 ) -> DataFrame:
     """Out-of-bag accuracy of the block classifier on daytime rows.
 
-    MLlib does not expose its bootstrap samples, so bagging is explicit: each
-    tree gets a keyed Poisson(``fraction``) weight per row, is fitted as a
-    one-tree, unbagged, weighted forest on rows with positive weight, and
-    scores only the rows it left out. A row's class is the block with the
-    higher mean probability over those trees; rows never left out are skipped.
-    Tree fits are independent jobs and run ``parallelism`` at a time. Scoring
-    folds the trees column-wise over the same rows in groups of
-    ``SCORE_GROUP`` (a running vote sum and count per row, persisted between
-    groups so each compiled stage stays small), then one global aggregate:
-    per-tree votes are never shuffled.
+    A row's class is the block with the higher mean probability over the trees
+    that did not draw it; rows that every tree drew are skipped.
     """
-    base = _assemble(day.withColumn("_label", (F.col("open_block") - 1).cast("double")), features)
-    bagged = base.select(*row_key, "_forest_features", "_label").persist(StorageLevel.MEMORY_AND_DISK)
-    bagged.count()
-
-    def weight(t: int):
-        return keyed_poisson(seed, f"bag{t}", fraction, *row_key).cast("double")
-
-    def fit_one(t: int):
-        rf = RandomForestClassifier(
-            featuresCol="_forest_features",
-            labelCol="_label",
-            weightCol=f"_w{t}",
-            numTrees=1,
-            bootstrap=False,
-            subsamplingRate=1.0,
-            featureSubsetStrategy="1",
-            minInstancesPerNode=MIN_CHILD_ROWS,
-            maxDepth=max_depth,
-            maxBins=64,
-            seed=seed + t,
-        )
-        weighted = bagged.withColumn(f"_w{t}", weight(t))
-        return rf.fit(weighted.where(F.col(f"_w{t}") > 0))
-
-    with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        models = list(pool.map(fit_one, range(trees)))
-    scored = bagged.withColumn("_sum", F.lit(0.0)).withColumn("_n", F.lit(0))
-    previous = None
-    for start in range(0, trees, SCORE_GROUP):
-        for t in range(start, min(start + SCORE_GROUP, trees)):
-            tree = models[t].copy()
-            tree.setProbabilityCol("_prob").setRawPredictionCol("_raw").setPredictionCol("_cls")
-            scored = tree.transform(scored)
-            left_out = weight(t) == 0
-            p1 = vector_to_array(F.col("_prob"))[1]
-            scored = scored.select(
-                *row_key,
-                "_forest_features",
-                "_label",
-                (F.col("_sum") + F.when(left_out, p1).otherwise(0.0)).alias("_sum"),
-                (F.col("_n") + left_out.cast("int")).alias("_n"),
-            )
-        scored = scored.persist(StorageLevel.MEMORY_AND_DISK)
-        scored.count()
-        if previous is not None:
-            previous.unpersist()
-        previous = scored
-    bagged.unpersist()
-    per_row = scored.where(F.col("_n") > 0).select("_label", (F.col("_sum") / F.col("_n")).alias("_p1"))
-    pred = F.when(F.col("_p1") > 0.5, F.lit(1.0)).otherwise(F.lit(0.0))
-    return per_row.agg(F.avg((pred == F.col("_label")).cast("double")).alias("oob_accuracy"))
+    bins = bin_names(features)
+    rows = day.select(*features, (F.col("open_block") - 1).cast("double").alias("_label"))
+    binned = add_bins(rows, features, split_points(rows, features, "_label", MAX_BINS, seed))
+    bagged = _bagged_rows(binned, bins, trees, fraction, seed)
+    means = _tree_means(bagged, binned.select(*bins).distinct(), bins, trees, max_depth, seed)
+    means = means.withColumn("_all", F.aggregate("_means", F.lit(0.0), lambda a, x: a + x))
+    votes = bagged.withColumn("_bag", F.array_distinct("_bag")).where(F.size("_bag") < trees).join(means, bins)
+    left_out = F.aggregate("_bag", F.col("_all"), lambda a, t: a - F.get("_means", t))
+    pred = (left_out / (trees - F.size("_bag")) > 0.5).cast("double")
+    return votes.agg(F.avg((pred == F.col("_label")).cast("double")).alias("oob_accuracy"))

@@ -20,9 +20,8 @@ from sendwise.models import baseline, evaluation, fast_model, forest
 from sendwise.models.boost import AsymmetricBoost, AsymmetricBoostModel, asymmetric_gradients
 from sendwise.operators import distributions as D
 from sendwise.operators import labels as L
-from sendwise.operators.ranking import number_copies
 from sendwise.plans.tables import features_test, features_train, new_clients
-from sendwise.session import complete_table, deal_rows, scratch_path
+from sendwise.session import complete_table, scratch_path
 from sendwise.sources.features import write_feature_csv
 
 BOOST_FEATURES = ("x2", "p_fast")
@@ -30,13 +29,9 @@ MODELS = ("baseline", "forest", "forest_block", "boost")
 
 
 def _scored_splits(train: DataFrame, test: DataFrame):
-    """Fit the fast-responder model and stack ``p_fast`` onto both tables.
-
-    Both tables are dealt over the cluster once, in an order that does not depend on
-    their files; the estimators then do not shuffle them again.
-    """
+    """Fit the fast-responder model and stack ``p_fast`` onto both tables."""
     model = fast_model.fit_fast_model(train)
-    return model, fast_model.add_fast_scores(deal_rows(train), model), fast_model.add_fast_scores(deal_rows(test), model)
+    return model, fast_model.add_fast_scores(train, model), fast_model.add_fast_scores(test, model)
 
 
 def fit_fast_responder_model(spark: SparkSession, tables: str) -> DataFrame:
@@ -136,15 +131,10 @@ def forest_block_send_time(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def forest_oob_accuracy(spark: SparkSession, tables: str, trees: int = forest.TREES) -> DataFrame:
-    """Out-of-bag accuracy of the block forest on daytime training rows.
-
-    The one-tree fits run several at a time, which already keeps every core
-    busy. Repeated rows are bagged one by one.
-    """
-    keyed = number_copies(features_train(spark, tables))
-    model = fast_model.fit_fast_model(keyed)
-    day = fast_model.add_fast_scores(L.daytime(keyed), model)
-    return forest.oob_accuracy(day, ["_content", "_copy"], trees=trees)
+    """Out-of-bag accuracy of the block forest on daytime training rows."""
+    train = features_train(spark, tables)
+    day = fast_model.add_fast_scores(L.daytime(train), fast_model.fit_fast_model(train))
+    return forest.oob_accuracy(day, trees=trees)
 
 
 def mixture_baseline(spark: SparkSession, tables: str) -> DataFrame:
@@ -260,7 +250,7 @@ def score_new_clients(spark: SparkSession, tables: str, model_path: str | None =
     """
     from pyspark.ml.classification import LogisticRegressionModel
 
-    train = deal_rows(features_train(spark, tables))
+    train = features_train(spark, tables)
     fast = fast_model.fit_fast_model(train)
     fitted = fit_boost(fast_model.add_fast_scores(train, fast))
     path = model_path or scratch_path(spark, "boost-model")
