@@ -26,6 +26,7 @@ from sendwise.sources.features import FEATURE_COLUMNS, FEATURE_SCHEMA
 
 FILES = "files"
 ROWS = "rows"
+BATCH_BYTES = 16 << 30  # at least one file a batch; enough to keep a cluster busy, and all that a stop can cost
 
 
 def stream_source(spark: SparkSession, path: str) -> str:
@@ -60,13 +61,17 @@ def start_feature_stream(
     source: str,
     output: str,
     checkpoint: str,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start the stream from ``source`` (a folder or glob of Parquet log files)."""
+    """Start the stream from ``source`` (a folder or glob of Parquet log files).
+
+    A batch takes ``files_per_batch`` files, by default as many as ``BATCH_BYTES`` hold: files are prepared side by side.
+    """
+    limit = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", BATCH_BYTES)
     stream = (
         spark.readStream.schema(CONTACT_LOG_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option(*limit)
         .parquet(stream_source(spark, source))
         .select(
             (F.col("_metadata.row_index") + 1).alias("client_id"),
@@ -88,7 +93,7 @@ def read_stream_output(spark: SparkSession, output: str) -> DataFrame:
     return rows.join(starts, "file_path").withColumn("client_id", F.col("client_id") + F.col("start")).select(*FEATURE_COLUMNS)
 
 
-def run_feature_stream(spark: SparkSession, source: str, output: str, checkpoint: str, files_per_batch: int = 1) -> DataFrame:
+def run_feature_stream(spark: SparkSession, source: str, output: str, checkpoint: str, files_per_batch: int | None = None) -> DataFrame:
     """Process every file available now, wait for the stream to finish, return its rows."""
     query = start_feature_stream(spark, source, output, checkpoint, files_per_batch, available_now=True)
     query.awaitTermination()

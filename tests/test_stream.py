@@ -64,3 +64,14 @@ def test_files_may_arrive_out_of_name_order(spark, sf001, scratch):
     expected = prepare.feature_table(read_contact_log(spark, staged, with_ids=True))
     assert got.count() == expected.count()
     assert got.exceptAll(expected).count() == 0
+
+
+def test_waiting_files_share_a_batch(spark, sf001, scratch):
+    source = f"{scratch}/source"
+    os.makedirs(source)
+    _split_log(f"{sf001}/contact_log.parquet", source, 3)
+    got = run_feature_stream(spark, source, f"{scratch}/out", f"{scratch}/state")
+    expected = prepare.feature_table(read_contact_log(spark, source, with_ids=True))
+    assert got.exceptAll(expected).count() == 0
+    assert got.count() == expected.count()
+    assert [x for x in os.listdir(f"{scratch}/state/commits") if x.isdigit()] == ["0"]
