@@ -1,5 +1,8 @@
 """Linked documents, benchmark leaks and top-k search against brute-force versions, on made-up rows."""
 
+import re
+import time
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -93,3 +96,21 @@ def test_top_k_equals_brute_force(spark):
     assert sorted(map(tuple, top_k(table, F.col("vec_id") % 20 == 0).collect())) == sorted(want)
     assert top_k(table.limit(0), F.col("vec_id") % 20 == 0).collect() == []
     assert top_k(table.where("vec_id = 20"), F.col("vec_id") % 20 == 0).collect() == []
+
+
+def _shuffles(spark) -> set[str]:
+    """Numbers of the shuffles that have files on this machine's disk."""
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    return set(re.findall(r"/shuffle_(\d+)_", disk.getAllFiles().mkString("\n")))
+
+
+def test_linking_removes_its_shuffle_files(spark, documents):
+    docs = documents([(i, " ".join(f"word{(i // 2 * 7 + k) % 90}" for k in range(40))) for i in range(60)])
+    before = _shuffles(spark)
+    link_documents(docs)
+    for _ in range(50):  # files are removed in the background
+        left = _shuffles(spark) - before
+        if not left:
+            break
+        time.sleep(0.1)
+    assert len(left) <= 2  # a task of a cancelled stage may write its file after the removal
