@@ -55,3 +55,16 @@ def test_cut_equals_plain_version(documents, monkeypatch, length, common):
 
 def test_no_documents(documents):
     assert repeats.cut_repeats(documents([(1, "a")]).limit(0)).collect() == []
+
+
+def test_shares_of_a_group_move_as_one_row():
+    text = np.array(random.Random(5).choices(range(97, 123), k=20_000), np.uint8)
+    edges = np.array([0, 20_000, 40_000])
+    packed = [repeats._pack(x) for x in (np.array([1, 2]), edges, np.concatenate([text, text]))]
+    block, shared = repeats._table(repeats.BLOCKS, [(0, -1, *packed)]), repeats._table(repeats.SHARED, [])
+    settled, sent = repeats._send_runs(1, 1, 50)(block, shared).to_pylist()
+    assert settled["ids"] is None
+    shares = repeats._unpack(sent["shares"], np.int64)
+    assert len(shares) == repeats.TOGETHER
+    assert shares.min() > 0
+    assert shares.sum() == len(repeats._unpack(sent["starts"], np.int64))
