@@ -20,6 +20,7 @@ import json
 from collections.abc import Sequence
 
 import numpy as np
+import pandas as pd
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,12 +58,19 @@ class Tree:
         self.splits = splits
         self.values = values
 
-    def output(self, features: Sequence[str]) -> Column:
-        return _descend(self.splits, self.values, features, "<")
+    def arrays(self) -> tuple[np.ndarray, ...]:
+        """Of each node: its feature and threshold, the children below it and from it on, and its value. A leaf is its own child."""
+        size = 1 + max(self.values)
+        feature, cut, value = np.zeros(size, np.int64), np.zeros(size), np.zeros(size)
+        below, above = np.arange(size), np.arange(size)
+        for n, (i, threshold) in self.splits.items():
+            feature[n], cut[n], below[n], above[n] = i, threshold, 2 * n, 2 * n + 1
+        value[list(self.values)] = list(self.values.values())
+        return feature, cut, below, above, value
 
 
-def _descend(splits: dict[int, tuple[int, float]], values: dict[int, float], columns: Sequence[str], below: str) -> Column:
-    """The value of the leaf that a row falls into; it goes left where its column is ``below`` the threshold.
+def _descend(splits: dict[int, tuple[int, int]], values: dict[int, float], columns: Sequence[str]) -> Column:
+    """The value of the leaf that a row falls into; it goes left where its bin is at most the last one to the left.
 
     One SQL text, as a tree has far too many nodes to build from single columns quickly.
     """
@@ -71,7 +79,7 @@ def _descend(splits: dict[int, tuple[int, float]], values: dict[int, float], col
         if node not in splits:
             return f"{values[node]!r}D"
         i, cut = splits[node]
-        return f"IF(`{columns[i]}` {below} {float(cut)!r}D, {sql(2 * node)}, {sql(2 * node + 1)})"
+        return f"IF(`{columns[i]}` <= {cut}, {sql(2 * node)}, {sql(2 * node + 1)})"
 
     return F.expr(sql(1))
 
@@ -90,14 +98,29 @@ class AsymmetricBoostModel:
         return AsymmetricBoostModel(self.trees[:rounds], self.features, self.learning_rate, self.init)
 
     def transform(self, df: DataFrame, pred_col: str = "pred") -> DataFrame:
-        """Add ``pred``; rows with a null feature get null."""
+        """Add ``pred``; rows with a null feature get null.
+
+        Whole batches go down the trees at once: as one SQL expression they are too long for the JVM to compile.
+        """
+        init, rate = float(self.init), float(self.learning_rate)
+        trees = [tree.arrays() for tree in self.trees]
+        depth = max((n.bit_length() - 1 for tree in self.trees for n in tree.values), default=0)
+
+        @F.pandas_udf("double")
+        def score(*columns: pd.Series) -> pd.Series:
+            x = np.column_stack([c.to_numpy(float) for c in columns])
+            row, total = np.arange(len(x)), np.full(len(x), init)
+            for feature, cut, below, above, value in trees:
+                node = np.ones(len(x), np.int64)
+                for _ in range(depth):
+                    node = np.where(x[row, feature[node]] < cut[node], below[node], above[node])
+                total += rate * value[node]
+            return pd.Series(total)
+
         complete = F.lit(True)
         for f in self.features:
             complete = complete & F.col(f).isNotNull()
-        total = F.lit(float(self.init))
-        for tree in self.trees:
-            total = total + F.lit(float(self.learning_rate)) * tree.output(self.features)
-        return df.withColumn(pred_col, F.when(complete, total))
+        return df.withColumn(pred_col, F.when(complete, score(*(F.col(f).cast("double") for f in self.features))))
 
     def save(self, path: str) -> None:
         spark = SparkSession.getActiveSession()
@@ -145,12 +168,19 @@ class AsymmetricBoost:
         self.checkpoint_interval = checkpoint_interval
         self.seed = seed
 
-    def fit(self, df: DataFrame) -> AsymmetricBoostModel:
-        ensure_checkpoint_dir(df.sparkSession)
-        bins = bin_names(self.features)
+    def count(self, df: DataFrame) -> tuple[list[list[float]], DataFrame]:
+        """The thresholds of the bins, and the rows per combination of bins and label: all that a fit needs, whatever its penalty."""
         rows = df.select(*self.features, F.col(self.label).cast("double").alias("_y"))
         points = split_points(rows, self.features, "_y", self.max_bins, self.seed)
-        counts = add_bins(rows, self.features, points).groupBy(*bins, "_y").agg(F.count(F.lit(1)).alias("_n"))
+        return points, add_bins(rows, self.features, points).groupBy(*bin_names(self.features), "_y").agg(F.count(F.lit(1)).alias("_n"))
+
+    def fit(self, df: DataFrame) -> AsymmetricBoostModel:
+        return self.fit_counts(*self.count(df))
+
+    def fit_counts(self, points: list[list[float]], counts: DataFrame) -> AsymmetricBoostModel:
+        """Fit to what ``count`` returned."""
+        ensure_checkpoint_dir(counts.sparkSession)
+        bins = bin_names(self.features)
         work = counts.withColumn("_f", F.lit(float(self.init))).persist(StorageLevel.MEMORY_AND_DISK)
         trees: list[Tree] = []
         previous = None
@@ -163,7 +193,7 @@ class AsymmetricBoost:
                 previous.unpersist()
             cuts, values = self._grow(cells[bins].to_numpy(), cells[["n", "w", "s"]].to_numpy(float))
             trees.append(Tree({n: (i, points[i][b]) for n, (i, b) in cuts.items()}, values))
-            step = _descend(cuts, values, bins, "<=")
+            step = _descend(cuts, values, bins)
             nxt = work.withColumn("_f", F.col("_f") + F.lit(float(self.learning_rate)) * step)
             if self.checkpoint_interval and (r + 1) % self.checkpoint_interval == 0 and r + 1 < self.rounds:
                 nxt = nxt.checkpoint(eager=True)

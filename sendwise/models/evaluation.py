@@ -38,8 +38,8 @@ def best_hour(waits: Column) -> Column:
     return F.array_min(F.transform(waits, lambda w, hour: F.struct(w.alias("wait"), hour.alias("hour"))))
 
 
-def wait_metrics(waits: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
-    """RMSE, mean wait ("mae") and percent of clients under 60, under 120, over 480 minutes."""
+def wait_metrics(waits: DataFrame, by: tuple[str, ...] = (), *more: Column) -> DataFrame:
+    """RMSE, mean wait ("mae") and percent of clients under 60, under 120, over 480 minutes, then ``more`` aggregates."""
     w = F.col("wait_min")
     return waits.groupBy(*by).agg(
         F.sqrt(F.avg(w * w)).alias("rmse"),
@@ -47,6 +47,7 @@ def wait_metrics(waits: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
         (100.0 * F.avg((w < 60).cast("double"))).alias("pct_lt_60"),
         (100.0 * F.avg((w < 120).cast("double"))).alias("pct_lt_120"),
         (100.0 * F.avg((w > 480).cast("double"))).alias("pct_gt_480"),
+        *more,
     )
 
 

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from functools import reduce
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sendwise.functions.clock import level_flag
@@ -204,13 +204,21 @@ def model_waits_by_segment(spark: SparkSession, tables: str) -> DataFrame:
 def boost_penalty_sweep(spark: SparkSession, tables: str, penalties: Sequence[int] = (1, 10, 100)) -> DataFrame:
     """Wait metrics and share of late sends of the boosted model under several penalties for sending late."""
     _, train, test = _scored_splits(features_train(spark, tables), features_test(spark, tables))
-    train = L.daytime(train).persist(StorageLevel.MEMORY_AND_DISK)
-    models = {p: fit_boost(train, penalty=float(p)) for p in penalties}
-    train.unpersist()
-    parts = [m.transform(test).select(F.lit(p).alias("penalty"), "client_id", "open_min", "pred") for p, m in models.items()]
-    scored = reduce(DataFrame.unionByName, parts)
-    late = scored.groupBy("penalty").agg((100.0 * F.avg((F.col("pred") > F.col("open_min")).cast("double"))).alias("pct_late"))
-    return evaluation.wait_metrics(evaluation.client_wait(scored, "pred", by=("penalty",)), by=("penalty",)).join(late, "penalty")
+    boosts = {p: AsymmetricBoost(list(BOOST_FEATURES), "open_min", penalty=float(p)) for p in penalties}
+    points, counts = next(iter(boosts.values())).count(L.daytime(train))
+    counts = counts.persist(StorageLevel.MEMORY_AND_DISK)
+    for p, boost in boosts.items():
+        test = boost.fit_counts(points, counts).transform(test, f"pred_{p}")
+    counts.unpersist()
+
+    def of_client(p: int) -> Column:
+        late = F.col(f"pred_{p}") > F.col("open_min")
+        wait = F.min(evaluation.wrapped_wait(f"pred_{p}"))
+        return F.struct(F.lit(p).alias("penalty"), wait.alias("wait_min"), F.count_if(late).alias("late"), F.count(late).alias("sent"))
+
+    waits = test.groupBy("client_id").agg(F.array(*map(of_client, boosts)).alias("waits")).select(F.inline("waits"))
+    pct_late = 100.0 * F.try_divide(F.sum("late"), F.sum("sent"))
+    return evaluation.wait_metrics(waits, ("penalty",), pct_late.alias("pct_late"))
 
 
 def train_and_compare_send_time_models(spark: SparkSession, tables: str) -> DataFrame:
