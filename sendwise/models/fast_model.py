@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,18 +46,14 @@ def model_coefficients(spark: SparkSession, model: LogisticRegressionModel) -> D
 def add_fast_scores(df: DataFrame, model: LogisticRegressionModel) -> DataFrame:
     """Add ``x3_flag``, ``p_fast`` (probability) and ``pred_fast`` (``p_fast > 0.5``).
 
-    Rows with a null ``x1`` get null scores.
+    Rows with a null ``x1`` get null scores. The model's formula is a column expression, so no row is turned into a vector.
     """
-    flagged = df.withColumn("x3_flag", level_flag("x3"))
-    assembled = VectorAssembler(inputCols=list(FEATURES), outputCol="_fast_features", handleInvalid="keep").transform(
-        flagged
-    )
-    scored = model.transform(assembled)
-    p = F.when(F.col("x1").isNotNull(), vector_to_array(F.col(model.getProbabilityCol()))[1])
+    of_x1, of_flag = (float(w) for w in model.coefficients)
+    margin = F.col("x1") * of_x1 + F.col("x3_flag") * of_flag + float(model.intercept)
     return (
-        scored.withColumn("p_fast", p)
-        .withColumn("pred_fast", F.when(F.col("p_fast").isNotNull(), (F.col("p_fast") > 0.5).cast("int")))
-        .drop("_fast_features", model.getProbabilityCol(), model.getRawPredictionCol(), model.getPredictionCol())
+        df.withColumn("x3_flag", level_flag("x3"))
+        .withColumn("p_fast", 1.0 - 1.0 / (1.0 + F.exp(margin)))
+        .withColumn("pred_fast", (F.col("p_fast") > 0.5).cast("int"))
     )
 
 
