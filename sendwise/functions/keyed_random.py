@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -39,13 +40,41 @@ def keyed_poisson(seed: int, salt: str, mean: float, *keys: Column | str, max_k:
     """
     u = keyed_uniform(seed, salt, *keys)
     expr = F.lit(max_k)
-    cdf = 0.0
-    p = math.exp(-mean)
-    bounds = []
+    for k, c in reversed(list(enumerate(poisson_cdf(mean, max_k)))):
+        expr = F.when(u < F.lit(c), F.lit(k)).otherwise(expr)
+    return expr
+
+
+def poisson_cdf(mean: float, max_k: int) -> list[float]:
+    """Probabilities of at most 0, 1, ... ``max_k - 1``."""
+    cdf, p, bounds = 0.0, math.exp(-mean), []
     for k in range(max_k):
         cdf += p
-        bounds.append((k, cdf))
+        bounds.append(cdf)
         p *= mean / (k + 1)
-    for k, c in reversed(bounds):
-        expr = F.when(u < F.lit(c), F.lit(k)).otherwise(expr)
-    return expr
+    return bounds
+
+
+_P1, _P2, _P3, _P4, _P5 = (
+    np.uint64(p) for p in (0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5)
+)
+
+
+def _turn(x: np.ndarray, bits: int) -> np.ndarray:
+    return (x << np.uint64(bits)) | (x >> np.uint64(64 - bits))
+
+
+def hash_further(before: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """``xxhash64(..., value)`` for batches in a task, where ``before`` is the hash of the columns ahead; 42 if there are none.
+
+    All are uint64, so that draws made here equal those of the column expressions. ``values`` of int32 count as ``int``, others as ``long``.
+    """
+    if values.dtype == np.int32:
+        h = before + _P5 + np.uint64(4) ^ values.astype(np.uint32).astype(np.uint64) * _P1
+        h = _turn(h, 23) * _P2 + _P3
+    else:
+        h = before + _P5 + np.uint64(8) ^ _turn(values.view(np.uint64) * _P2, 31) * _P1
+        h = _turn(h, 27) * _P1 + _P4
+    h = (h ^ (h >> np.uint64(33))) * _P2
+    h = (h ^ (h >> np.uint64(29))) * _P3
+    return h ^ (h >> np.uint64(32))

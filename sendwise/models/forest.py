@@ -12,7 +12,7 @@ larger table costs one more scan of its rows and little else.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -20,10 +20,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sendwise.functions.clock import BLOCK_EDGES
-from sendwise.functions.keyed_random import keyed_poisson
+from sendwise.functions.keyed_random import hash_further, poisson_cdf
 from sendwise.models.binned import add_bins, bin_names, split_points
 from sendwise.models.evaluation import SLACK
-from sendwise.session import ensure_checkpoint_dir
+from sendwise.session import ensure_checkpoint_dir, short_lived_shuffles
 
 FOREST_FEATURES = ("x1", "x2", "x3", "p_fast")
 TREES = 100
@@ -31,6 +31,7 @@ BAG_FRACTION = 0.1
 MIN_CHILD_ROWS = 50
 MAX_DEPTH = 12
 MAX_BINS = 64
+BATCH = 1 << 16  # rows whose draws are in memory at once
 
 
 def block_send_minutes(edges: Sequence[int] = BLOCK_EDGES, slack: int = SLACK) -> tuple[int, int]:
@@ -43,17 +44,56 @@ def _bagged_rows(binned: DataFrame, bins: Sequence[str], trees: int, fraction: f
 
     A row is drawn Poisson(``trees * fraction``) times, each time for any tree, which gives each tree
     Poisson(``fraction``) copies of it. Equal rows are numbered, so each has draws of its own. All
-    rows of a cell are in one partition.
+    rows of a cell are in one partition, one after the other.
     """
     partitions = int(binned.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counts = binned.groupBy(*bins, "_label").agg(F.count(F.lit(1)).alias("_n")).repartition(partitions, *bins)
-    copies = counts.select(*bins, "_label", F.explode(F.sequence(F.lit(1), F.col("_n").cast("int"))).alias("_copy"))
-    keyed = copies.withColumn("_key", F.xxhash64(F.lit(seed), *bins, "_label", "_copy"))
+    counts = binned.groupBy(*bins, "_label").agg(F.count(F.lit(1)).alias("_n")).repartition(partitions, *bins).sortWithinPartitions(*bins)
+    keys = F.xxhash64(F.lit(seed), *bins, "_label").alias("_key"), F.xxhash64(F.lit(seed), F.lit("bag")).alias("_salt")
+    keyed = counts.select(*bins, "_label", "_n", *keys)
     mean = trees * fraction
-    times = keyed.withColumn("_times", keyed_poisson(seed, "bag", mean, "_key", max_k=int(mean + 10 * mean**0.5 + 12)))
-    drawn = F.transform(F.sequence(F.lit(1), "_times"), lambda k: F.pmod(F.xxhash64("_key", k), F.lit(trees)).cast("int"))
-    bag = F.when(F.col("_times") > 0, drawn).otherwise(F.array().cast("array<int>"))
-    return times.select(*bins, "_label", bag.alias("_bag"))
+    chances = np.array(poisson_cdf(mean, int(mean + 10 * mean**0.5 + 12)))
+
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            stops = batch["_n"].to_numpy().cumsum()
+            key, salt = (batch[c].to_numpy().view(np.uint64) for c in ("_key", "_salt"))
+            for first in range(0, int(stops[-1]) if len(stops) else 0, BATCH):
+                copy = np.arange(first, min(first + BATCH, stops[-1]))
+                row = np.searchsorted(stops, copy, side="right")
+                own = hash_further(key[row], (stops[row] - copy).astype(np.int32))
+                times = np.searchsorted(chances, ((hash_further(salt[row], own) >> np.uint64(11)) + 0.5) / 2.0**53, side="right")
+                ends = np.concatenate([[0], times.cumsum()])
+                turn = np.arange(1, ends[-1] + 1) - np.repeat(ends[:-1], times)
+                drawn = hash_further(np.repeat(hash_further(np.uint64(42), own), times), turn.astype(np.int32))
+                tree = drawn.view(np.int64) % trees
+                bag = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(tree.astype(np.int32)))
+                rows = batch.select([*bins, "_label"]).take(pa.array(row))
+                yield pa.RecordBatch.from_arrays([*rows.columns, bag], [*bins, "_label", "_bag"])
+
+    return keyed.mapInArrow(draw, ", ".join(f"{b} int" for b in bins) + ", _label double, _bag array<int>")
+
+
+def _sums_per_tree(bagged: DataFrame, bins: Sequence[str], trees: int) -> DataFrame:
+    """Rows ``_w`` and summed labels ``_s`` that each tree drew from each cell."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            values = np.column_stack([batch[b].to_numpy() for b in bins])
+            new = np.concatenate([[True], (values[1:] != values[:-1]).any(axis=1)])
+            cells, cell = values[new], np.cumsum(new) - 1
+            bag = batch["_bag"]
+            times = bag.value_lengths().to_numpy()
+            place = np.repeat(cell * trees, times) + bag.flatten().to_numpy()
+            w = np.bincount(place, minlength=len(cells) * trees)
+            s = np.bincount(place, np.repeat(batch["_label"].to_numpy(), times), len(cells) * trees)
+            at = np.flatnonzero(w)
+            columns = [*cells[at // trees].T, (at % trees).astype(np.int32), w[at].astype(float), s[at]]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], [*bins, "_tree", "_w", "_s"])
+
+    schema = ", ".join(f"{c} int" for c in (*bins, "_tree")) + ", _w double, _s double"
+    return bagged.select(*bins, "_label", "_bag").mapInArrow(add, schema).groupBy(*bins, "_tree").agg(F.sum("_w").alias("_w"), F.sum("_s").alias("_s"))
 
 
 def _leaf_means(bins: np.ndarray, weight: np.ndarray, total: np.ndarray, max_depth: int, draws: np.random.Generator) -> np.ndarray:
@@ -85,8 +125,7 @@ def _tree_means(bagged: DataFrame, asked: DataFrame, bins: Sequence[str], trees:
 
     The cells asked for go down each tree along with its sums, with no weight of their own.
     """
-    drawn = bagged.select(*bins, "_label", F.explode("_bag").alias("_tree"))
-    sums = drawn.groupBy(*bins, "_tree").agg(F.count(F.lit(1)).cast("double").alias("_w"), F.sum("_label").alias("_s"))
+    sums = _sums_per_tree(bagged, bins, trees)
     every = asked.select(*bins, F.explode(F.sequence(F.lit(0), F.lit(trees - 1))).alias("_tree"), F.lit(0.0).alias("_w"), F.lit(0.0).alias("_s"))
 
     def grow(cells: pa.Table) -> pa.Table:
@@ -99,7 +138,8 @@ def _tree_means(bagged: DataFrame, asked: DataFrame, bins: Sequence[str], trees:
     means = sums.union(every).groupBy("_tree").applyInArrow(grow, schema)
     by_cell = means.groupBy(*bins).agg(F.sort_array(F.collect_list(F.struct("_tree", "_mean"))).alias("_means"))
     ensure_checkpoint_dir(bagged.sparkSession)
-    return by_cell.select(*bins, F.col("_means._mean").alias("_means")).checkpoint()
+    with short_lived_shuffles(bagged.sparkSession):
+        return by_cell.select(*bins, F.col("_means._mean").alias("_means")).checkpoint()
 
 
 def _mean_of_trees(train: DataFrame, test: DataFrame, label: Column, features: Sequence[str], trees: int, max_depth: int, seed: int) -> DataFrame:
@@ -162,8 +202,16 @@ def oob_accuracy(
     binned = add_bins(rows, features, split_points(rows, features, "_label", MAX_BINS, seed))
     bagged = _bagged_rows(binned, bins, trees, fraction, seed)
     means = _tree_means(bagged, binned.select(*bins).distinct(), bins, trees, max_depth, seed)
-    means = means.withColumn("_all", F.aggregate("_means", F.lit(0.0), lambda a, x: a + x))
-    votes = bagged.withColumn("_bag", F.array_distinct("_bag")).where(F.size("_bag") < trees).join(means, bins)
-    left_out = F.aggregate("_bag", F.col("_all"), lambda a, t: a - F.get("_means", t))
-    pred = (left_out / (trees - F.size("_bag")) > 0.5).cast("double")
-    return votes.agg(F.avg((pred == F.col("_label")).cast("double")).alias("oob_accuracy"))
+
+    def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bag, n = batch["_bag"], batch.num_rows
+            out = np.ones((n, trees), bool)
+            out[np.repeat(np.arange(n), bag.value_lengths().to_numpy()), bag.flatten().to_numpy()] = False
+            voters = out.sum(axis=1)
+            total = np.where(out, batch["_means"].flatten().to_numpy().reshape(n, trees), 0).sum(axis=1)
+            right = (total > 0.5 * voters) == (batch["_label"].to_numpy() == 1)
+            yield pa.RecordBatch.from_arrays([pa.array([int((voters > 0).sum())]), pa.array([int((right & (voters > 0)).sum())])], ["n", "right"])
+
+    votes = bagged.join(means, bins).select("_label", "_bag", "_means").mapInArrow(vote, "n long, right long")
+    return votes.agg(F.try_divide(F.sum("right").cast("double"), F.sum("n")).alias("oob_accuracy"))

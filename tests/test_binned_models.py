@@ -29,6 +29,24 @@ def test_models_do_not_depend_on_partitions(rows):
         assert few == pytest.approx(many)
 
 
+def test_boosted_trees_stay_out_of_the_plan(rows):
+    """As one expression, many trees are too long for the JVM to compile, and rows are then scored slowly."""
+    counted = AsymmetricBoost(["x"], "open_min").count(rows)
+    model = AsymmetricBoost(["x"], "open_min", rounds=1, max_depth=4).fit_counts(*counted)
+    model.trees *= 40
+    scored = model.transform(rows)
+    assert len(scored._jdf.queryExecution().executedPlan().toString()) < 5000
+    once = _by_id(model.after(1).transform(rows))
+    assert _by_id(scored) == pytest.approx({i: 40 * p for i, p in once.items()})
+
+
+def test_rows_counted_once_serve_all_penalties(rows):
+    counted = AsymmetricBoost(["x"], "open_min").count(rows)
+    for penalty in (1.0, 100.0):
+        boost = AsymmetricBoost(["x"], "open_min", penalty=penalty, rounds=2)
+        assert _by_id(boost.fit_counts(*counted).transform(rows)) == _by_id(boost.fit(rows).transform(rows))
+
+
 def test_forest_tells_blocks_apart(rows):
     sent = forest.forest_block_send_time(rows, rows, ["x"], trees=10)
     assert sent.count() == 3000
@@ -44,6 +62,14 @@ def test_equal_rows_are_drawn_one_by_one(spark):
     assert per_tree.between(1700, 2300).all() and per_tree.nunique() > 1
 
 
+def test_sums_per_tree_are_those_of_the_bags(rows):
+    binned = rows.select(F.floor("x").cast("int").alias("_bin_x"), F.col("open_min").cast("double").alias("_label"))
+    bags = forest._bagged_rows(binned, ["_bin_x"], 20, 0.1, 33)
+    drawn = bags.select("_bin_x", "_label", F.explode("_bag").alias("_tree")).groupBy("_bin_x", "_tree")
+    expected = drawn.agg(F.count("_label").cast("double").alias("_w"), F.sum("_label").alias("_s"))
+    assert set(forest._sums_per_tree(bags, ["_bin_x"], 20).collect()) == set(expected.collect())
+
+
 def test_leaves_keep_enough_rows():
     bins, weight = np.arange(4)[:, None], np.array([49.0, 60.0, 60.0, 49.0])
     mean = forest._leaf_means(bins, weight, weight * [0, 0, 1, 1], 5, np.random.default_rng(1))

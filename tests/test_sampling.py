@@ -2,8 +2,10 @@
 
 import os
 
+import numpy as np
 from pyspark.sql import functions as F
 
+from sendwise.functions.keyed_random import hash_further
 from sendwise.models import forest
 from sendwise.operators import distributions
 from sendwise.plans import modelling
@@ -49,3 +51,10 @@ def test_restart_with_one_table_written(spark, sf001, scratch, monkeypatch):
 def test_histogram_after_an_empty_one(spark):
     assert distributions.histogram(spark.createDataFrame([(None,)], "x double"), ["x"]).count() == 0
     assert distributions.histogram(spark.createDataFrame([(1.0,), (2.0,)], "x double"), ["x"], 2).count() == 2
+
+
+def test_hashes_in_tasks_equal_those_of_columns(spark):
+    df = spark.range(-3, 50).select("id", F.xxhash64("id").alias("one"), F.xxhash64("id", F.col("id").cast("int")).alias("two")).toPandas()
+    one = hash_further(np.uint64(42), df["id"].to_numpy())
+    assert one.view(np.int64).tolist() == df["one"].tolist()
+    assert hash_further(one, df["id"].to_numpy(np.int32)).view(np.int64).tolist() == df["two"].tolist()
