@@ -213,5 +213,6 @@ def oob_accuracy(
             right = (total > 0.5 * voters) == (batch["_label"].to_numpy() == 1)
             yield pa.RecordBatch.from_arrays([pa.array([int((voters > 0).sum())]), pa.array([int((right & (voters > 0)).sum())])], ["n", "right"])
 
-    votes = bagged.join(means, bins).select("_label", "_bag", "_means").mapInArrow(vote, "n long, right long")
+    # Cells are few next to rows; without the hint, the rows may be taken for the smaller side and sent to all tasks.
+    votes = bagged.join(F.broadcast(means), bins).select("_label", "_bag", "_means").mapInArrow(vote, "n long, right long")
     return votes.agg(F.try_divide(F.sum("right").cast("double"), F.sum("n")).alias("oob_accuracy"))
