@@ -74,26 +74,36 @@ def _bagged_rows(binned: DataFrame, bins: Sequence[str], trees: int, fraction: f
 
 
 def _sums_per_tree(bagged: DataFrame, bins: Sequence[str], trees: int) -> DataFrame:
-    """Rows ``_w`` and summed labels ``_s`` that each tree drew from each cell."""
+    """Rows ``_w`` and summed labels ``_s`` that each tree drew from each cell.
+
+    As a cell's rows follow each other, a task adds them up as they come, and a cell that a batch ends in goes on in the next.
+    """
+
+    def rows(cells: np.ndarray, w: np.ndarray, s: np.ndarray) -> pa.RecordBatch:
+        cell, tree = np.nonzero(w)
+        columns = [*cells[cell].T, tree.astype(np.int32), w[cell, tree], s[cell, tree]]
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], [*bins, "_tree", "_w", "_s"])
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, last_w, last_s = np.zeros((0, len(bins)), np.int32), np.zeros((0, trees)), np.zeros((0, trees))
         for batch in batches:
             if not batch.num_rows:
                 continue
-            values = np.column_stack([batch[b].to_numpy() for b in bins])
+            values = np.concatenate([last, np.column_stack([batch[b].to_numpy() for b in bins])])
             new = np.concatenate([[True], (values[1:] != values[:-1]).any(axis=1)])
-            cells, cell = values[new], np.cumsum(new) - 1
+            cells, cell = values[new], (np.cumsum(new) - 1)[len(last) :]
             bag = batch["_bag"]
             times = bag.value_lengths().to_numpy()
             place = np.repeat(cell * trees, times) + bag.flatten().to_numpy()
-            w = np.bincount(place, minlength=len(cells) * trees)
-            s = np.bincount(place, np.repeat(batch["_label"].to_numpy(), times), len(cells) * trees)
-            at = np.flatnonzero(w)
-            columns = [*cells[at // trees].T, (at % trees).astype(np.int32), w[at].astype(float), s[at]]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], [*bins, "_tree", "_w", "_s"])
+            w, s = (np.bincount(place, x, len(cells) * trees).reshape(-1, trees) for x in (np.ones(len(place)), np.repeat(batch["_label"].to_numpy(), times)))
+            w[: len(last)] += last_w
+            s[: len(last)] += last_s
+            yield rows(cells[:-1], w[:-1], s[:-1])
+            last, last_w, last_s = cells[-1:], w[-1:], s[-1:]
+        yield rows(last, last_w, last_s)
 
     schema = ", ".join(f"{c} int" for c in (*bins, "_tree")) + ", _w double, _s double"
-    return bagged.select(*bins, "_label", "_bag").mapInArrow(add, schema).groupBy(*bins, "_tree").agg(F.sum("_w").alias("_w"), F.sum("_s").alias("_s"))
+    return bagged.select(*bins, "_label", "_bag").mapInArrow(add, schema)
 
 
 def _leaf_means(bins: np.ndarray, weight: np.ndarray, total: np.ndarray, max_depth: int, draws: np.random.Generator) -> np.ndarray:
@@ -151,7 +161,8 @@ def _mean_of_trees(train: DataFrame, test: DataFrame, label: Column, features: S
     bagged = _bagged_rows(add_bins(rows, features, points), bins, trees, BAG_FRACTION, seed)
     means = _tree_means(bagged, asked.select(*bins).distinct(), bins, trees, max_depth, seed)
     mean = F.aggregate("_means", F.lit(0.0), lambda a, x: a + x) / F.size("_means")
-    return asked.join(means.select(*bins, mean.alias("pred")), bins, "left").drop(*bins)
+    # Cells are few next to rows; without the hint, all rows of ``test`` may be shuffled for the join.
+    return asked.join(F.broadcast(means.select(*bins, mean.alias("pred"))), bins, "left").drop(*bins)
 
 
 def forest_send_time(
@@ -213,6 +224,6 @@ def oob_accuracy(
             right = (total > 0.5 * voters) == (batch["_label"].to_numpy() == 1)
             yield pa.RecordBatch.from_arrays([pa.array([int((voters > 0).sum())]), pa.array([int((right & (voters > 0)).sum())])], ["n", "right"])
 
-    # Cells are few next to rows; without the hint, the rows may be taken for the smaller side and sent to all tasks.
+    # Without the hint, the rows may be taken for the smaller side and sent to all tasks.
     votes = bagged.join(F.broadcast(means), bins).select("_label", "_bag", "_means").mapInArrow(vote, "n long, right long")
     return votes.agg(F.try_divide(F.sum("right").cast("double"), F.sum("n")).alias("oob_accuracy"))

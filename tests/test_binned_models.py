@@ -83,3 +83,8 @@ def test_bins_of_missing_and_constant_values(spark):
     points = split_points(df, ["a", "b"], "b", 8, 1)
     assert points == [[1.5, 3.0], []]
     assert sorted(r["_bin_a"] for r in add_bins(df, ["a", "b"], points).collect()) == [0, 1, 2, 3]
+
+
+def test_forest_does_not_shuffle_the_rows_it_scores(rows):
+    sent = forest.forest_send_time(rows, rows, ["x"], trees=2)
+    assert "Exchange hashpartitioning" not in sent._jdf.queryExecution().executedPlan().toString()
