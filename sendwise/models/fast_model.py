@@ -7,6 +7,7 @@ its probability ``p_fast`` goes into the send-time models. The label
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import VectorAssembler
@@ -20,8 +21,11 @@ FEATURES = ("x1", "x3_flag")
 
 
 def fit_fast_model(train: DataFrame, max_iter: int = 200, tol: float = 1e-10) -> LogisticRegressionModel:
-    """Maximum-likelihood fit on the distinct training clients, no penalty."""
-    clients = client_rows(train)
+    """Maximum-likelihood fit on the distinct training clients, no penalty.
+
+    The estimator reads its rows several times, so the clients are told apart once and kept until it is done.
+    """
+    clients = client_rows(train).select(*FEATURES, "is_fast").persist(StorageLevel.MEMORY_AND_DISK)
     assembled = VectorAssembler(inputCols=list(FEATURES), outputCol="_fast_features").transform(clients)
     lr = LogisticRegression(
         featuresCol="_fast_features",
@@ -32,7 +36,9 @@ def fit_fast_model(train: DataFrame, max_iter: int = 200, tol: float = 1e-10) ->
         tol=tol,
         family="binomial",
     )
-    return lr.fit(assembled.withColumn("is_fast", F.col("is_fast").cast("double")))
+    model = lr.fit(assembled.withColumn("is_fast", F.col("is_fast").cast("double")))
+    clients.unpersist()
+    return model
 
 
 def model_coefficients(spark: SparkSession, model: LogisticRegressionModel) -> DataFrame:

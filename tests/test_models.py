@@ -118,3 +118,17 @@ def test_block_forest_sends_only_two_minutes(spark, sf001):
 def test_oob_accuracy_in_unit_interval(spark, sf001):
     acc = M.forest_oob_accuracy(spark, sf001, trees=4).first()["oob_accuracy"]
     assert 0.0 <= acc <= 1.0
+
+
+def test_fast_model_reads_its_rows_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    rows = [(i, float(i * 37 % 50), i % 4, int(i * 37 % 50 + i % 20 > 35)) for i in range(400)]
+    train = spark.createDataFrame(rows, "client_id long, x1 double, x3 int, is_fast int")
+    fast_model.fit_fast_model(train.mapInArrow(count, train.schema))
+    assert read.value == 400
