@@ -9,24 +9,26 @@ every round grows a regression tree on the current residuals (leaves equal
 minimiser of this loss is a low expectile of the open time, so predictions
 lean early.
 
-Rows are counted once per combination of feature bins and label. Each round
-sums these counts per cell (a combination of bins, so at most ``max_bins`` to
-the power of the number of features), and its tree is grown on these sums.
+Rows are counted once per cell (a combination of feature bins, so at most
+``max_bins`` to the power of the number of features) and label. All rows of a
+cell have the same prediction, so each round sends one number a cell to the
+tasks, which sum up the counts, and its tree is grown on these sums.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import reduce
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sendwise.models.binned import add_bins, bin_names, split_points
-from sendwise.session import ensure_checkpoint_dir
 
 PENALTY = 100.0
 
@@ -69,21 +71,6 @@ class Tree:
         return feature, cut, below, above, value
 
 
-def _descend(splits: dict[int, tuple[int, int]], values: dict[int, float], columns: Sequence[str]) -> Column:
-    """The value of the leaf that a row falls into; it goes left where its bin is at most the last one to the left.
-
-    One SQL text, as a tree has far too many nodes to build from single columns quickly.
-    """
-
-    def sql(node: int) -> str:
-        if node not in splits:
-            return f"{values[node]!r}D"
-        i, cut = splits[node]
-        return f"IF(`{columns[i]}` <= {cut}, {sql(2 * node)}, {sql(2 * node + 1)})"
-
-    return F.expr(sql(1))
-
-
 class AsymmetricBoostModel:
     """A fitted ensemble: ``init + learning_rate * sum(tree_i(x))``."""
 
@@ -135,6 +122,39 @@ class AsymmetricBoostModel:
         return cls(trees, model["features"], model["learning_rate"], model["init"])
 
 
+def _occupied(counts: DataFrame) -> np.ndarray:
+    """The cells that hold rows, in ascending order."""
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = [np.unique(np.frombuffer(raw.as_py(), np.int64)) for batch in batches for raw in batch["cell"]]
+        if found:
+            yield pa.RecordBatch.from_arrays([pa.array(np.unique(np.concatenate(found)))], ["cell"])
+
+    return np.unique(counts.select("cell").mapInArrow(distinct, "cell long").toPandas()["cell"].to_numpy(np.int64))
+
+
+def _sums(counts: DataFrame, cells: np.ndarray, pred: np.ndarray, penalty: float) -> np.ndarray:
+    """Rows, weight and weighted residual of each cell, whose rows have the prediction ``pred``."""
+    shared = counts.sparkSession.sparkContext.broadcast((cells, pred))
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, f = shared.value
+        total = np.zeros((3, len(known)))
+        for batch in batches:
+            for raw in zip(*(batch[c] for c in ("cell", "y", "n")), strict=True):
+                cell, y, n = (np.frombuffer(r.as_py(), kind) for r, kind in zip(raw, (np.int64, float, np.int64), strict=True))
+                at = np.searchsorted(known, cell)
+                residual = y - f[at]
+                weight = n * np.where(residual < 0, penalty, 1.0)
+                total += [np.bincount(at, x, len(known)) for x in (n, weight, weight * residual)]
+        at = np.flatnonzero(total[0])
+        yield pa.RecordBatch.from_arrays([pa.array(at), *(pa.array(t[at]) for t in total)], ["at", "n", "w", "s"])
+
+    found = counts.mapInArrow(add, "at long, n double, w double, s double").toPandas()
+    shared.destroy()
+    return np.column_stack([np.bincount(found["at"].to_numpy(np.int64), found[c], len(cells)) for c in "nws"])
+
+
 class AsymmetricBoost:
     """Estimator for ``AsymmetricBoostModel``.
 
@@ -153,7 +173,6 @@ class AsymmetricBoost:
         max_depth: int = 5,
         min_rows_per_leaf: int = 20,
         max_bins: int = 255,
-        checkpoint_interval: int = 5,
         seed: int = 33,
     ):
         self.features = list(features)
@@ -165,48 +184,51 @@ class AsymmetricBoost:
         self.max_depth = max_depth
         self.min_rows_per_leaf = min_rows_per_leaf
         self.max_bins = max_bins
-        self.checkpoint_interval = checkpoint_interval
         self.seed = seed
 
     def count(self, df: DataFrame) -> tuple[list[list[float]], DataFrame]:
-        """The thresholds of the bins, and the rows per combination of bins and label: all that a fit needs, whatever its penalty."""
+        """The thresholds of the bins, and the rows per cell and label: all that a fit needs, whatever its penalty.
+
+        Cells are numbered by their bins, the last feature's first. A row holds many cells, labels and counts as packed arrays.
+        """
         rows = df.select(*self.features, F.col(self.label).cast("double").alias("_y"))
         points = split_points(rows, self.features, "_y", self.max_bins, self.seed)
-        return points, add_bins(rows, self.features, points).groupBy(*bin_names(self.features), "_y").agg(F.count(F.lit(1)).alias("_n"))
+        bins = zip(bin_names(self.features), points, strict=True)
+        cell = reduce(lambda before, b: before * (len(b[1]) + 1) + F.col(b[0]), bins, F.lit(0).cast("long"))
+        counts = add_bins(rows, self.features, points).groupBy(cell.alias("cell"), "_y").agg(F.count(F.lit(1)).alias("n"))
+
+        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield pa.RecordBatch.from_arrays([pa.array([c.to_numpy(zero_copy_only=False).tobytes()]) for c in batch.columns], ["cell", "y", "n"])
+
+        partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        in_order = counts.where(F.col("_y").isNotNull()).repartitionByRange(partitions, "cell", "_y")  # few cells lie in more than one part
+        return points, in_order.mapInArrow(pack, "cell binary, y binary, n binary")
 
     def fit(self, df: DataFrame) -> AsymmetricBoostModel:
         return self.fit_counts(*self.count(df))
 
     def fit_counts(self, points: list[list[float]], counts: DataFrame) -> AsymmetricBoostModel:
-        """Fit to what ``count`` returned."""
-        ensure_checkpoint_dir(counts.sparkSession)
-        bins = bin_names(self.features)
-        work = counts.withColumn("_f", F.lit(float(self.init))).persist(StorageLevel.MEMORY_AND_DISK)
+        """Fit to what ``count`` returned. Unless the caller keeps the counts, they are kept for this fit."""
+        kept = counts.is_cached
+        if not kept:
+            counts.persist(StorageLevel.MEMORY_AND_DISK)
+        cells = _occupied(counts)
+        bins = np.column_stack(np.unravel_index(cells, [len(p) + 1 for p in points]))
+        pred = np.full(len(cells), float(self.init))
         trees: list[Tree] = []
-        previous = None
-        for r in range(self.rounds):
-            weight = F.col("_n") * asymmetric_weight(F.col("_y"), F.col("_f"), self.penalty)
-            residual = F.col("_y") - F.col("_f")
-            sums = [F.sum("_n").alias("n"), F.sum(weight).alias("w"), F.sum(weight * residual).alias("s")]
-            cells = work.groupBy(*bins).agg(*sums).toPandas()
-            if previous is not None:
-                previous.unpersist()
-            cuts, values = self._grow(cells[bins].to_numpy(), cells[["n", "w", "s"]].to_numpy(float))
+        for _ in range(self.rounds):
+            cuts, values, node = self._grow(bins, _sums(counts, cells, pred, self.penalty))
             trees.append(Tree({n: (i, points[i][b]) for n, (i, b) in cuts.items()}, values))
-            step = _descend(cuts, values, bins)
-            nxt = work.withColumn("_f", F.col("_f") + F.lit(float(self.learning_rate)) * step)
-            if self.checkpoint_interval and (r + 1) % self.checkpoint_interval == 0 and r + 1 < self.rounds:
-                nxt = nxt.checkpoint(eager=True)
-            previous, work = work, nxt.persist(StorageLevel.MEMORY_AND_DISK)
-        for rest in (previous, work):
-            if rest is not None:
-                rest.unpersist()
+            pred = pred + self.learning_rate * np.array([values[n] for n in node])
+        if not kept:
+            counts.unpersist()
         return AsymmetricBoostModel(trees, self.features, self.learning_rate, self.init)
 
-    def _grow(self, bins: np.ndarray, sums: np.ndarray) -> tuple[dict[int, tuple[int, int]], dict[int, float]]:
+    def _grow(self, bins: np.ndarray, sums: np.ndarray) -> tuple[dict[int, tuple[int, int]], dict[int, float], np.ndarray]:
         """One tree on the sums per cell (rows, weight, weighted residual).
 
-        Gives the feature and last bin to the left of each inner node, and the mean residual of each leaf.
+        Gives the feature and last bin to the left of each inner node, the mean residual of each leaf, and the leaf of each cell.
         """
         cuts: dict[int, tuple[int, int]] = {}
         values: dict[int, float] = {}
@@ -221,7 +243,7 @@ class AsymmetricBoost:
                 node[here] = 2 * n + (bins[here, cut[0]] > cut[1])
             else:
                 values[n] = float(sums[here, 2].sum() / sums[here, 1].sum())
-        return cuts, values or {1: 0.0}
+        return cuts, values or {1: 0.0}, node
 
     def _best_cut(self, bins: np.ndarray, sums: np.ndarray) -> tuple[int, int] | None:
         """The feature and bin after which to cut a node for the largest drop of the weighted squared error, if any."""

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from sendwise.models import forest
+from sendwise.models import boost, forest
 from sendwise.models.binned import add_bins, split_points
 from sendwise.models.boost import AsymmetricBoost
 
@@ -88,3 +88,15 @@ def test_bins_of_missing_and_constant_values(spark):
 def test_forest_does_not_shuffle_the_rows_it_scores(rows):
     sent = forest.forest_send_time(rows, rows, ["x"], trees=2)
     assert "Exchange hashpartitioning" not in sent._jdf.queryExecution().executedPlan().toString()
+
+
+def test_sums_of_a_boosting_round(rows):
+    points, counts = AsymmetricBoost(["x"], "open_min", max_bins=8).count(rows)
+    cells = boost._occupied(counts)
+    pred = 500.0 + 40 * np.arange(len(cells))
+    table = add_bins(rows, ["x"], points).select("_bin_x", "open_min").toPandas()
+    residual = table["open_min"] - pred[np.searchsorted(cells, table["_bin_x"])]
+    weight = np.where(residual < 0, 100.0, 1.0)
+    expected = table.assign(n=1.0, w=weight, s=weight * residual).groupby("_bin_x")[["n", "w", "s"]].sum()
+    assert cells.tolist() == expected.index.tolist()
+    assert boost._sums(counts, cells, pred, 100.0) == pytest.approx(expected.to_numpy())
