@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from sendwise.models.binned import add_bins, bin_names, split_points
 
 PENALTY = 100.0
+MOST_SCORES = 1 << 18  # scores kept in a table instead of going down the trees for every row
 
 
 def asymmetric_weight(label: Column, pred: Column, penalty: float = PENALTY) -> Column:
@@ -88,21 +89,33 @@ class AsymmetricBoostModel:
         """Add ``pred``; rows with a null feature get null.
 
         Whole batches go down the trees at once: as one SQL expression they are too long for the JVM to compile.
+        Trees on few features have few thresholds, so each combination of values between them is scored once.
         """
         init, rate = float(self.init), float(self.learning_rate)
         trees = [tree.arrays() for tree in self.trees]
         depth = max((n.bit_length() - 1 for tree in self.trees for n in tree.values), default=0)
+        cuts = [np.unique([c for tree in self.trees for i, c in tree.splits.values() if i == k]) for k in range(len(self.features))]
 
-        @F.pandas_udf("double")
-        def score(*columns: pd.Series) -> pd.Series:
-            x = np.column_stack([c.to_numpy(float) for c in columns])
+        def descend(x: np.ndarray) -> np.ndarray:
             row, total = np.arange(len(x)), np.full(len(x), init)
             for feature, cut, below, above, value in trees:
                 node = np.ones(len(x), np.int64)
                 for _ in range(depth):
                     node = np.where(x[row, feature[node]] < cut[node], below[node], above[node])
                 total += rate * value[node]
-            return pd.Series(total)
+            return total
+
+        table = None
+        if np.prod([len(c) + 1.0 for c in cuts]) <= MOST_SCORES:
+            lowest = np.meshgrid(*(np.append(-np.inf, c) for c in cuts), indexing="ij")
+            table = descend(np.column_stack([v.ravel() for v in lowest])).reshape(lowest[0].shape)
+
+        @F.pandas_udf("double")
+        def score(*columns: pd.Series) -> pd.Series:
+            values = [c.to_numpy(float) for c in columns]
+            if table is None:
+                return pd.Series(descend(np.column_stack(values)))
+            return pd.Series(table[tuple(np.searchsorted(c, v, side="right") for c, v in zip(cuts, values, strict=True))])
 
         complete = F.lit(True)
         for f in self.features:

@@ -100,3 +100,12 @@ def test_sums_of_a_boosting_round(rows):
     expected = table.assign(n=1.0, w=weight, s=weight * residual).groupby("_bin_x")[["n", "w", "s"]].sum()
     assert cells.tolist() == expected.index.tolist()
     assert boost._sums(counts, cells, pred, 100.0) == pytest.approx(expected.to_numpy())
+
+
+def test_scores_from_a_table_are_those_of_the_trees(spark, monkeypatch):
+    df = spark.range(500).select("id", (F.col("id") % 7).cast("double").alias("a"), (F.col("id") % 11 / 2).alias("b"), (F.col("id") * 37 % 600).alias("y"))
+    model = AsymmetricBoost(["a", "b"], "y", rounds=4).fit(df)
+    odd = df.union(spark.sql("SELECT -1L, double('nan'), 2.0D, 0L UNION ALL SELECT -2L, null, 2.0D, 0L"))
+    quick = _by_id(model.transform(odd))
+    monkeypatch.setattr(boost, "MOST_SCORES", 0)
+    assert quick == _by_id(model.transform(odd)) and quick[-2] is None
