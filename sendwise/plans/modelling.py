@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -161,19 +160,20 @@ def wait_metrics_at_555(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def predict_send_times(train: DataFrame, test: DataFrame) -> DataFrame:
-    """Fit the four predictors on ``train``; model, client_id, x3, is_fast, open_min and pred of every ``test`` row."""
-    _, train_s, test_s = _scored_splits(train, test)
-    train_s = train_s.persist(StorageLevel.MEMORY_AND_DISK)
-    share = L.morning_share(train).first()["morning_share"]
-    preds = {
-        "baseline": baseline.mixture_send_time(test_s, share if share is not None else 0.5),
-        "forest": forest.forest_send_time(train_s, test_s),
-        "forest_block": forest.forest_block_send_time(train_s, test_s),
-        "boost": fit_boost(train_s).transform(test_s),
-    }
+    """Fit the four predictors on ``train``; model, client_id, x3, is_fast, open_min and pred of every ``test`` row.
+
+    Each model adds its column to the same rows, so that ``test`` is read once when all of them score it.
+    """
+    _, train_s, scored = _scored_splits(train, test)
+    train_s = train_s.select(*forest.FOREST_FEATURES, "open_min", "open_hour", "open_block").persist(StorageLevel.MEMORY_AND_DISK)
+    share = L.morning_share(train_s).first()["morning_share"]
+    scored = baseline.mixture_send_time(scored, share if share is not None else 0.5, pred_col="baseline")
+    scored = forest.forest_send_time(train_s, scored).withColumnRenamed("pred", "forest")
+    scored = forest.forest_block_send_time(train_s, scored).withColumnRenamed("pred", "forest_block")
+    scored = fit_boost(train_s).transform(scored, "boost")
     train_s.unpersist()
-    parts = [preds[name].select(F.lit(name).alias("model"), "client_id", "x3", "is_fast", "open_min", "pred") for name in MODELS]
-    return reduce(DataFrame.unionByName, parts)
+    each = F.inline(F.array(*(F.struct(F.lit(name).alias("model"), F.col(name).alias("pred")) for name in MODELS)))
+    return scored.select("client_id", "x3", "is_fast", "open_min", each)
 
 
 def compare_send_time_models(train: DataFrame, test: DataFrame) -> DataFrame:

@@ -1,8 +1,10 @@
 """Physical plans: preparation does not shuffle log rows, and no job runs Python per row."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from sendwise.plans import analysis, modelling, preparation
+from sendwise.plans.tables import features_test, features_train
 
 
 def _plan(df) -> str:
@@ -51,3 +53,10 @@ def test_no_python_udfs(spark, sf001, job):
 def test_scan_prunes_columns(spark, sf001):
     plan = _plan(analysis.morning_share(spark, sf001))
     assert "ReadSchema: struct<open_block:int>" in plan
+
+
+def test_all_models_score_the_same_scan(spark, sf001, monkeypatch):
+    for name in ("forest_send_time", "forest_block_send_time"):
+        monkeypatch.setattr(modelling.forest, name, lambda train, test: test.withColumn("pred", F.lit(600.0)))
+    scored = modelling.predict_send_times(features_train(spark, sf001), features_test(spark, sf001))
+    assert _plan(scored).count("FileScan") == 1
