@@ -189,8 +189,7 @@ def segment_waits(predictions: DataFrame) -> DataFrame:
     """
     segment = ("x3", "is_fast")
     waits = evaluation.client_wait(predictions, "pred", by=("model", *segment))
-    clients = waits.groupBy("model", *segment).agg(F.count(F.lit(1)).alias("clients"))
-    metrics = evaluation.wait_metrics(waits, by=("model", *segment)).join(clients, ["model", *segment])
+    metrics = evaluation.wait_metrics(waits, ("model", *segment), F.count(F.lit(1)).alias("clients"))
     of_baseline = F.max(F.when(F.col("model") == "baseline", F.col("mae"))).over(Window.partitionBy(*segment))
     columns = ["model", *segment, "clients", "rmse", "mae", "pct_lt_60", "pct_lt_120", "pct_gt_480"]
     return metrics.select(*columns, (of_baseline - F.col("mae")).alias("mae_gain"))

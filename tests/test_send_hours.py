@@ -61,3 +61,8 @@ def test_empty_bars(spark):
     for values in ([*range(20), *range(5), 40], [0, 1, 2] * 90 + [9], [3, 3, 3, 3, 8] * 5):
         expected = _brute_gaps(values)
         assert expected and _gaps(spark, values) == expected
+
+
+def test_segments_are_compared_in_one_pass(spark):
+    found = modelling.segment_waits(spark.createDataFrame([], "model string, client_id long, x3 int, is_fast int, open_min int, pred double"))
+    assert "Join" not in found._jdf.queryExecution().executedPlan().toString()
