@@ -241,7 +241,7 @@ def send_time_end_to_end(spark: SparkSession, tables: str, output: str | None =
         tagged = feature_splits(contact_log(spark, tables))
         for name in missing:
             paths[name] = f"{base}/features_{name}/{uuid.uuid4().hex}"
-            write_feature_csv(tagged.where(F.col("split") == name), paths[name])
+            write_feature_csv(tagged.where(F.col("split") == name), paths[name], compression="gzip")
     written = read_splits(spark, paths)
     train = written.where(F.col("split") == "train").drop("split")
     test = written.where(F.col("split") == "test").drop("split")

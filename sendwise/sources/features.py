@@ -34,13 +34,15 @@ def read_features(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(FEATURE_SCHEMA).parquet(path)
 
 
-def write_feature_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+def write_feature_csv(df: DataFrame, path: str, mode: str = "errorifexists", compression: str = "none") -> None:
     """Write a feature table as headered CSV without an index column.
 
+    As plain text, the table takes several times the room of the log it comes from; ``compression="gzip"`` avoids that.
+
     Doubles are written with Spark's shortest round-trip text, so reading back
     with ``read_feature_csv`` gives the same values bit for bit.
     """
-    df.select(*FEATURE_COLUMNS).write.mode(mode).option("header", True).csv(path)
+    df.select(*FEATURE_COLUMNS).write.mode(mode).option("header", True).csv(path, compression=compression)
 
 
 def read_feature_csv(spark: SparkSession, path: str) -> DataFrame:

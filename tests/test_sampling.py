@@ -58,3 +58,9 @@ def test_hashes_in_tasks_equal_those_of_columns(spark):
     one = hash_further(np.uint64(42), df["id"].to_numpy())
     assert one.view(np.int64).tolist() == df["one"].tolist()
     assert hash_further(one, df["id"].to_numpy(np.int32)).view(np.int64).tolist() == df["two"].tolist()
+
+
+def test_tables_between_steps_are_compressed(spark, sf001, scratch, monkeypatch):
+    monkeypatch.setattr(modelling, "compare_send_time_models", lambda train, test: train.unionByName(test))
+    written = modelling.send_time_end_to_end(spark, sf001, f"{scratch}/out").inputFiles()
+    assert written and all(f.endswith(".csv.gz") for f in written)
